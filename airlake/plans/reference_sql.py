@@ -250,3 +250,104 @@ SELECT city, station, strftime(date, '%d-%m-%Y') AS date_text,
        aqi_category
 FROM silver
 """
+
+# ---- API responses -----------------------------------------------------------
+
+_OBS = "json_extract_string(payload, '$.observed_at')"
+
+
+def _api_value(p: str) -> str:
+    v = f"json_extract(payload, '$.pollutants.{p}')"
+    s = f"json_extract_string(payload, '$.pollutants.{p}')"
+    return (
+        f"CASE WHEN json_type({v}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND CAST({s} AS DOUBLE) >= 0 "
+        f"THEN CAST({s} AS DOUBLE) "
+        f"WHEN json_type({v}) = 'VARCHAR' AND regexp_full_match({s}, '{_NUM}') THEN CAST({s} AS DOUBLE) END"
+    )
+
+
+_API_CHECKED = f"""
+chk AS (
+  SELECT *,
+    CASE WHEN NOT (json_valid(payload) AND ltrim(payload) LIKE '{{%') THEN 'malformed_json'
+         WHEN json_extract_string(payload, '$.station_id') IS NULL
+              OR json_extract_string(payload, '$.station_id') = '' THEN 'missing_station_id'
+         WHEN NOT COALESCE(regexp_full_match({_OBS}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}'), false)
+              OR try_strptime({_OBS}, '%Y-%m-%dT%H:%M:%S') IS NULL THEN 'bad_observed_at'
+    END AS reason
+  FROM api_responses),
+parsed AS (
+  SELECT response_id, batch_id, source_url, fetched_at, payload,
+         json_extract_string(payload, '$.station_id') AS station_id,
+         json_extract_string(payload, '$.station') AS station,
+         lower(json_extract_string(payload, '$.city')) AS city,
+         CAST(try_strptime({_OBS}, '%Y-%m-%dT%H:%M:%S') AS TIMESTAMP) AS observed_at,
+         CAST(COALESCE(TRY_CAST(json_extract(payload, '$.schema_version') AS INTEGER), 1) AS INTEGER) AS schema_version,
+         {_api_value('pm25')} AS pm25, {_api_value('pm10')} AS pm10, {_api_value('no2')} AS no2,
+         {_api_value('so2')} AS so2, {_api_value('co')} AS co, {_api_value('o3')} AS o3,
+         {_api_value('nh3')} AS nh3
+  FROM chk WHERE reason IS NULL),
+newest AS (
+  SELECT * FROM parsed
+  QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY fetched_at DESC, response_id DESC) = 1)
+"""
+
+WITH_API = "WITH " + _API_CHECKED
+
+INGEST_API_RESPONSES_SQL = WITH_API + "SELECT * FROM parsed"
+
+QUARANTINE_API_RESPONSES_SQL = WITH_API + (
+    "SELECT response_id, batch_id, fetched_at, reason FROM chk WHERE reason IS NOT NULL"
+)
+
+LOAD_HISTORY_SQL = WITH_API + """
+SELECT c.batch_id, count(*) AS n_responses, count(p.response_id) AS n_parsed,
+       count(*) - count(p.response_id) AS n_quarantined,
+       min(c.fetched_at) AS first_fetched_at, max(c.fetched_at) AS last_fetched_at,
+       min(p.observed_at) AS min_observed_at, max(p.observed_at) AS max_observed_at,
+       count(*) FILTER (WHERE p.fetched_at > CAST(p.observed_at AS TIMESTAMPTZ) + INTERVAL 24 HOURS) AS n_late
+FROM chk c LEFT JOIN parsed p ON p.response_id = c.response_id
+GROUP BY c.batch_id
+"""
+
+READ_AS_OF_BATCH_SQL = WITH_API + """
+SELECT station_id, observed_at, response_id, batch_id, fetched_at, pm25 FROM parsed WHERE batch_id <= 20200630
+QUALIFY row_number() OVER (PARTITION BY station_id, observed_at ORDER BY fetched_at DESC, response_id DESC) = 1
+"""
+
+UPSERT_READINGS_SQL = WITH_API + """
+SELECT station_id, observed_at, response_id, fetched_at, city, pm25, pm10, no2, so2, co, o3, nh3 FROM newest
+"""
+
+API_DAILY_INDEX_SQL = WITH_API + f""",
+cb AS ({CLEAN_BREAKPOINTS_SQL}),
+d AS (SELECT station_id, CAST(observed_at AS DATE) AS date,
+             arg_max(city, (observed_at, response_id)) AS city, count(*) AS n_hours,
+             round(avg(pm25), 0) AS pm25
+      FROM newest GROUP BY 1, 2)
+SELECT d.station_id, d.date, d.city, d.n_hours, d.pm25,
+       round((b.aqi_max - b.aqi_min) / NULLIF(b.pm25_max - b.pm25_min, 0) * (d.pm25 - b.pm25_min) + b.aqi_min, 0) AS aqi_pm25,
+       b.aqi_category
+FROM d LEFT JOIN cb b ON d.pm25 BETWEEN b.pm25_min AND b.pm25_max
+"""
+
+API_STATION_REGISTRY_SQL = WITH_API + """
+SELECT station_id, arg_max(city, (fetched_at, response_id)) AS city,
+       arg_max(station, (fetched_at, response_id)) AS station,
+       min(observed_at) AS first_observed, max(observed_at) AS last_observed,
+       count(DISTINCT observed_at) AS n_observations, count(DISTINCT station) AS n_names,
+       count(*) AS n_responses
+FROM parsed GROUP BY station_id
+"""
+
+PAYLOAD_SCHEMA_DRIFT_SQL = WITH_API + """,
+k AS (SELECT p.batch_id, unnest(json_keys(json_extract(p.payload, '$.pollutants'))) AS field
+      FROM parsed p WHERE json_type(json_extract(p.payload, '$.pollutants')) = 'OBJECT'),
+fb AS (SELECT field, min(batch_id) AS first_batch FROM k GROUP BY field),
+b AS (SELECT batch_id, count(*) FILTER (WHERE schema_version = 1) AS n_v1,
+             count(*) FILTER (WHERE schema_version = 2) AS n_v2 FROM parsed GROUP BY batch_id)
+SELECT b.batch_id, b.n_v1, b.n_v2,
+       COALESCE((SELECT list_sort(list(DISTINCT field)) FROM k WHERE k.batch_id = b.batch_id), []) AS fields,
+       COALESCE((SELECT list_sort(list(field)) FROM fb WHERE fb.first_batch = b.batch_id), []) AS new_fields
+FROM b
+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.operators import cleaning, summaries
+from airlake.operators import cleaning, reports, summaries
 from airlake.operators.bands import parse_band_ranges as _parse_band_ranges
 from airlake.operators.gapfill import archive_daily_means as _archive_means
 from airlake.operators.gapfill import hourly_daily_means as _hourly_means
@@ -203,3 +203,61 @@ def approx_distinct_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_city_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """One mean index value per city and date."""
     return summaries.daily_city_series(di.Lakehouse(spark, data_dir).silver())
+
+
+# ---- coverage, quality and de-duplication -----------------------------------------
+
+def _feed_frames(house: di.Lakehouse) -> dict[str, DataFrame]:
+    f = house.feeds
+    return {"daily": f.daily, "hourly": f.hourly, "archive": f.archive}
+
+
+def discover_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every city with the feeds it has (archive names matched through aliases)."""
+    house = di.Lakehouse(spark, data_dir)
+    return reports.discover_feeds(_feed_frames(house), house.feeds.aliases)
+
+
+def feed_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date coverage of every city in each feed."""
+    house = di.Lakehouse(spark, data_dir)
+    return reports.feed_coverage(_feed_frames(house), house.feeds.aliases)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late rows land relative to their day, per feed, city and lateness band."""
+    house = di.Lakehouse(spark, data_dir)
+    return reports.late_arrivals(_feed_frames(house), house.feeds.aliases)
+
+
+def duplicate_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact repeats and conflicting PM2.5 versions per daily file."""
+    return reports.duplicate_rows(di.Lakehouse(spark, data_dir).feeds.daily)
+
+
+def normalize_location_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical city and station for every raw location text of the daily and hourly feeds."""
+    f = di.Lakehouse(spark, data_dir).feeds
+    locations = f.daily.select("location").unionByName(f.hourly.select("location"))
+    return reports.normalize_locations(locations, f.aliases)
+
+
+def deduplicate_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily reading per city, station and date: the most recently landed version."""
+    return reports.deduplicate_daily(di.Lakehouse(spark, data_dir).feeds.daily)
+
+
+def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most recent valid PM2.5 reading of every daily-feed station."""
+    return reports.latest_station_readings(di.Lakehouse(spark, data_dir).feeds.daily)
+
+
+def all_pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index value of each of the seven daily readings from its own breakpoint bounds."""
+    house = di.Lakehouse(spark, data_dir)
+    rows = di.dated_daily(house.feeds.daily)
+    bands = house.bands
+    return rows.select(
+        "city", "station", "date",
+        *[bands.sub_index(p, F.col(p)).alias(f"{p}_index") for p in DAILY_READINGS],
+    )

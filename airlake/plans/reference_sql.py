@@ -351,3 +351,105 @@ SELECT b.batch_id, b.n_v1, b.n_v2,
        COALESCE((SELECT list_sort(list(field)) FROM fb WHERE fb.first_batch = b.batch_id), []) AS new_fields
 FROM b
 """
+
+# ---- coverage, quality and de-duplication -------------------------------------------
+
+_FEED_ROWS = f"""
+raw AS (
+  SELECT 'daily' AS feed, {_file_name('source_file', '_combined.csv')} AS name, {_day('timestamp_text')} AS date, landed_at FROM daily_feed
+  UNION ALL
+  SELECT 'hourly', {_file_name('source_file', '_hourly.csv')}, {_day('obs_text')}, landed_at FROM hourly_feed
+  UNION ALL
+  SELECT 'archive', {_file_name('source_file', '_aqi_dataset.csv')}, {_day('obs_text')}, landed_at FROM archive_feed),
+fr AS (
+  SELECT r.feed, COALESCE(a.city, r.name) AS city, r.date, r.landed_at
+  FROM raw r LEFT JOIN (SELECT lower(alias) AS alias, lower(city) AS city FROM city_aliases) a ON r.name = a.alias
+  WHERE r.name IS NOT NULL)
+"""
+
+DISCOVER_FEEDS_SQL = "WITH " + _FEED_ROWS + """
+SELECT city,
+       count(*) FILTER (WHERE feed = 'daily') > 0 AS has_daily,
+       count(*) FILTER (WHERE feed = 'hourly') > 0 AS has_hourly,
+       count(*) FILTER (WHERE feed = 'archive') > 0 AS has_archive,
+       count(*) FILTER (WHERE feed = 'daily') AS rows_daily,
+       count(*) FILTER (WHERE feed = 'hourly') AS rows_hourly,
+       count(*) FILTER (WHERE feed = 'archive') AS rows_archive
+FROM fr GROUP BY city
+"""
+
+FEED_COVERAGE_REPORT_SQL = "WITH " + _FEED_ROWS + """
+SELECT city, feed, count(*) AS n_rows, count(*) FILTER (WHERE date IS NULL) AS n_bad_dates,
+       min(date) AS first_date, max(date) AS last_date, count(DISTINCT date) AS n_dates,
+       CAST(COALESCE(max(date) - min(date) + 1 - count(DISTINCT date), 0) AS BIGINT) AS n_missing_days
+FROM fr GROUP BY city, feed
+"""
+
+LATE_ARRIVAL_REPORT_SQL = "WITH " + _FEED_ROWS + """,
+l AS (SELECT feed, city, CAST(CAST(landed_at AT TIME ZONE 'UTC' AS DATE) - date AS INTEGER) AS lateness
+      FROM fr WHERE date IS NOT NULL)
+SELECT feed, city,
+       CASE WHEN lateness < 0 THEN 'early' WHEN lateness <= 1 THEN 'on_time' WHEN lateness <= 7 THEN 'week'
+            WHEN lateness <= 30 THEN 'month' ELSE 'late' END AS band,
+       count(*) AS n_rows, CAST(max(lateness) AS INTEGER) AS max_lateness
+FROM l GROUP BY 1, 2, 3
+"""
+
+DUPLICATE_ROWS_REPORT_SQL = f"""
+WITH t AS (SELECT source_file, count(*) AS n_rows FROM daily_feed GROUP BY 1),
+d AS (SELECT source_file, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM daily_feed) GROUP BY 1),
+cd AS (SELECT source_file, {_file_name('source_file', '_combined.csv')} AS city, {_field('location', 2)} AS station,
+              {_day('timestamp_text')} AS date, {_reading('pm25', 0)} AS pm25 FROM daily_feed),
+c AS (SELECT source_file, count(*) AS n_conflicts FROM (
+        SELECT source_file, city, station, date FROM cd WHERE date IS NOT NULL
+        GROUP BY 1, 2, 3, 4 HAVING count(DISTINCT pm25) >= 2) GROUP BY 1)
+SELECT t.source_file, t.n_rows, d.n_distinct, t.n_rows - d.n_distinct AS n_repeats,
+       COALESCE(c.n_conflicts, 0) AS n_conflicts
+FROM t JOIN d USING (source_file) LEFT JOIN c USING (source_file)
+"""
+
+NORMALIZE_LOCATION_NAMES_SQL = f"""
+WITH l AS (SELECT location FROM daily_feed UNION ALL SELECT location FROM hourly_feed),
+c AS (SELECT location, count(*) AS n_rows FROM l WHERE location IS NOT NULL GROUP BY 1),
+n AS (SELECT location, {_field('location', 1)} AS city, {_field('location', 2)} AS station, n_rows FROM c)
+SELECT n.location, COALESCE(a.city, n.city) AS city, n.station, n.n_rows
+FROM n LEFT JOIN (SELECT lower(alias) AS alias, lower(city) AS city FROM city_aliases) a ON n.city = a.alias
+"""
+
+DEDUPLICATE_DAILY_ROWS_SQL = f"""
+WITH cd AS (
+  SELECT {_file_name('source_file', '_combined.csv')} AS city, {_field('location', 2)} AS station,
+         {_day('timestamp_text')} AS date, landed_at, {_reading('pm25', 0)} AS pm25,
+         timestamp_text, location, pm25 AS r_pm25, pm10, no2, nh3, so2, co, o3
+  FROM daily_feed)
+SELECT city, station, date, landed_at, pm25, n_versions FROM (
+  SELECT *, count(*) OVER (PARTITION BY city, station, date) AS n_versions,
+         row_number() OVER (PARTITION BY city, station, date
+                            ORDER BY landed_at DESC, timestamp_text ASC NULLS FIRST, location ASC NULLS FIRST,
+                                     r_pm25 ASC NULLS FIRST, pm10 ASC NULLS FIRST, no2 ASC NULLS FIRST,
+                                     nh3 ASC NULLS FIRST, so2 ASC NULLS FIRST, co ASC NULLS FIRST,
+                                     o3 ASC NULLS FIRST) AS rn
+  FROM cd WHERE date IS NOT NULL) WHERE rn = 1
+"""
+
+LATEST_READING_PER_STATION_SQL = f"""
+WITH cd AS (SELECT {_file_name('source_file', '_combined.csv')} AS city, {_field('location', 2)} AS station,
+                   {_day('timestamp_text')} AS date, {_reading('pm25', 0)} AS pm25, landed_at FROM daily_feed)
+SELECT city, station, date, pm25, landed_at FROM cd
+WHERE station IS NOT NULL AND date IS NOT NULL AND pm25 IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY city, station ORDER BY date DESC, landed_at DESC, pm25 DESC) = 1
+"""
+
+
+def _sub_index(p: str) -> str:
+    return (
+        f"(SELECT round((b.aqi_max - b.aqi_min) / NULLIF(b.{p}_max - b.{p}_min, 0) * (d.{p} - b.{p}_min) + b.aqi_min, 0) "
+        f"FROM cb b WHERE d.{p} BETWEEN b.{p}_min AND b.{p}_max) AS {p}_index"
+    )
+
+
+ALL_POLLUTANT_SUB_INDICES_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}), cb AS ({CLEAN_BREAKPOINTS_SQL})
+SELECT d.city, d.station, d.date, {", ".join(_sub_index(p) for p in _DAILY)}
+FROM cd d WHERE d.date IS NOT NULL
+"""

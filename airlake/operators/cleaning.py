@@ -67,6 +67,10 @@ def _missing(c: F.Column) -> F.Column:
     return c.isNull() | (c == "") | c.isin(*MISSING_MARKERS)
 
 
+# Reasons that send a row to quarantine; the others are reported only.
+BLOCKING_REASONS = ("bad_date", "missing_location", "missing_pm25", "invalid_pm25")
+
+
 def validate_daily(daily: DataFrame) -> DataFrame:
     """Checks every raw daily row against the schema rules and lists why it fails.
 
@@ -87,7 +91,7 @@ def validate_daily(daily: DataFrame) -> DataFrame:
         checks.append(F.when(_missing(c), F.lit(f"missing_{p}")))
         checks.append(F.when(~_missing(c) & ~c.rlike(PLAIN_NUMBER), F.lit(f"invalid_{p}")))
     reasons = F.array_sort(F.array_distinct(F.array_compact(F.array(*checks))))
-    blocking = F.array("bad_date", "missing_location", "missing_pm25", "invalid_pm25")
+    blocking = F.array(*[F.lit(r) for r in BLOCKING_REASONS])
     return daily.select(
         daily_city(daily).alias("city"),
         "timestamp_text",

@@ -453,3 +453,67 @@ WITH cd AS ({CLEAN_DAILY_READINGS_SQL}), cb AS ({CLEAN_BREAKPOINTS_SQL})
 SELECT d.city, d.station, d.date, {", ".join(_sub_index(p) for p in _DAILY)}
 FROM cd d WHERE d.date IS NOT NULL
 """
+
+
+# ---- forecasting features ---------------------------------------------------------
+
+def _features_sql(include_current: bool) -> str:
+    def frame(k: int) -> str:
+        if include_current:
+            return f"ROWS BETWEEN {k - 1} PRECEDING AND CURRENT ROW"
+        return f"ROWS BETWEEN {k} PRECEDING AND 1 PRECEDING"
+
+    rolls = ",\n".join(
+        f"CASE WHEN count(target) OVER (PARTITION BY city ORDER BY date {frame(k)}) = {k} "
+        f"THEN avg(target) OVER (PARTITION BY city ORDER BY date {frame(k)}) END AS roll{k}"
+        for k in (3, 7, 30)
+    )
+    lags = ", ".join(
+        f"CAST(lag(target, {k}) OVER (PARTITION BY city ORDER BY date) AS DOUBLE) AS lag{k}"
+        for k in (1, 2, 7, 14)
+    )
+    return f"""series AS (SELECT city, date, avg(aqi_pm25) AS target FROM silver GROUP BY city, date),
+feat_all AS (
+  SELECT city, date, CAST(target AS DOUBLE) AS target, {lags},
+         {rolls},
+         CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
+         CAST(year(date) AS INTEGER) AS year, CAST(isodow(date) - 1 AS INTEGER) AS dayofweek
+  FROM series),
+feat AS (
+  SELECT * FROM feat_all
+  WHERE target IS NOT NULL AND lag1 IS NOT NULL AND lag2 IS NOT NULL AND lag7 IS NOT NULL
+    AND lag14 IS NOT NULL AND roll3 IS NOT NULL AND roll7 IS NOT NULL AND roll30 IS NOT NULL)"""
+
+
+FEATURE_TABLE_SQL = WITH_SILVER + ",\n" + _features_sql(True) + "\nSELECT * FROM feat"
+
+LEAK_FREE_FEATURE_TABLE_SQL = WITH_SILVER + ",\n" + _features_sql(False) + "\nSELECT * FROM feat"
+
+_SPLIT = """,
+split AS (
+  SELECT *, row_number() OVER (PARTITION BY city ORDER BY date)
+            > count(*) OVER (PARTITION BY city) - ceil(0.2 * count(*) OVER (PARTITION BY city)) AS is_test
+  FROM feat)
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = (
+    WITH_SILVER + ",\n" + _features_sql(False) + _SPLIT + "SELECT city, date, is_test FROM split"
+)
+
+ASSEMBLED_FEATURE_VECTORS_SQL = (
+    WITH_SILVER + ",\n" + _features_sql(False) + _SPLIT
+    + """SELECT city, date, target AS label,
+       [lag1, lag2, lag7, lag14, roll3, roll7, roll30,
+        CAST(day AS DOUBLE), CAST(month AS DOUBLE), CAST(year AS DOUBLE), CAST(dayofweek AS DOUBLE)] AS features,
+       is_test
+FROM split"""
+)
+
+FORECAST_ERROR_METRICS_SQL = (
+    WITH_SILVER + ",\n" + _features_sql(False) + _SPLIT
+    + """SELECT city, count(*) AS n, sqrt(avg((target - lag1) * (target - lag1))) AS rmse,
+       avg(abs(target - lag1)) AS mae,
+       100 * avg(CASE WHEN target <> 0 THEN abs(target - lag1) / abs(target) END) AS mape,
+       count(*) FILTER (WHERE target = 0) AS n_skipped
+FROM split WHERE is_test GROUP BY city"""
+)

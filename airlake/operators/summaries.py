@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.functions.text import month_label, month_start
+from airlake.functions.text import clean_reading, hour_of, month_label, month_start, name_from_file
 from airlake.operators.bands import Bands
+from airlake.sources.tables import HOURLY_SUFFIX
 
 
 def monthly_index_by(silver: DataFrame, bands: Bands, key: str) -> DataFrame:
@@ -182,3 +183,22 @@ def pollutant_monthly_means(clean: DataFrame, readings: tuple[str, ...]) -> Data
 def daily_city_series(silver: DataFrame) -> DataFrame:
     """One unrounded mean index per city and date present: the series the forecasts model."""
     return silver.groupBy("city", "date").agg(F.avg("aqi_pm25").alias("target"))
+
+
+def diurnal_profile(hourly: DataFrame) -> DataFrame:
+    """Mean cleaned PM2.5 by city and hour of day over the hourly feed.
+
+    Rows whose time text has no parseable date or no time of day are skipped;
+    repeats count. One partial aggregation per task, then at most 24 rows per
+    city cross the shuffle.
+    """
+    rows = hourly.select(
+        name_from_file(F.col("source_file"), HOURLY_SUFFIX).alias("city"),
+        hour_of(F.col("obs_text")).alias("hour"),
+        clean_reading(F.col("pm25"), 0).alias("pm25"),
+    ).where(F.col("hour").isNotNull())
+    return rows.groupBy("city", "hour").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("pm25").alias("n_values"),
+        F.avg("pm25").alias("mean_pm25"),
+    )

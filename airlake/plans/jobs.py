@@ -189,6 +189,11 @@ def remaining_missing_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.remaining_missing(di.Lakehouse(spark, data_dir).silver())
 
 
+def hourly_diurnal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM2.5 by city and hour of day from the hourly feed."""
+    return summaries.diurnal_profile(di.Lakehouse(spark, data_dir).feeds.hourly)
+
+
 def approx_pm25_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate PM2.5 median, 90th and 99th percentile per city and year."""
     return summaries.approx_percentiles(di.Lakehouse(spark, data_dir).silver())

@@ -517,3 +517,27 @@ FORECAST_ERROR_METRICS_SQL = (
        count(*) FILTER (WHERE target = 0) AS n_skipped
 FROM split WHERE is_test GROUP BY city"""
 )
+
+_HOUR = (
+    "CASE WHEN regexp_full_match(obs_text, "
+    "'([0-9]{2}-[0-9]{2}-[0-9]{4}|[0-9]{4}-[0-9]{2}-[0-9]{2}) ([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') "
+    "THEN CAST(substr(obs_text, 12, 2) AS INTEGER) END"
+)
+
+HOURLY_DIURNAL_PROFILE_SQL = f"""
+WITH h AS (
+  SELECT {_file_name('source_file', '_hourly.csv')} AS city,
+         CASE WHEN {_day('obs_text')} IS NOT NULL THEN {_HOUR} END AS hour,
+         {_reading('pm25', 0)} AS pm25
+  FROM hourly_feed)
+SELECT city, hour, count(*) AS n_rows, count(pm25) AS n_values, avg(pm25) AS mean_pm25
+FROM h WHERE hour IS NOT NULL GROUP BY city, hour
+"""
+
+WRITE_PARTITIONED_INDEX_SQL = WITH_SILVER + (
+    "SELECT city, CAST(year(date) AS INTEGER) AS year, loc, station, date, pm25, aqi_pm25, aqi_category FROM silver"
+)
+
+MERGE_LATE_DAILY_ROWS_SQL = WITH_SILVER + (
+    "SELECT city, loc, station, date, pm25, aqi_pm25, aqi_category FROM silver"
+)

@@ -149,3 +149,60 @@ def impute_expanding_mean(
             ),
         )
     return out.drop("_running")
+
+
+def backfill_and_impute(
+    rows: DataFrame,
+    fallbacks: list[tuple[DataFrame, str, str]],
+    keys: tuple[str, ...] = ("city", "station"),
+    order: str = "date",
+    column: str = "pm25",
+) -> DataFrame:
+    """Backfills from fallback daily means, then imputes from the running mean, in one join.
+
+    The same result as ``backfill`` followed by ``impute_expanding_mean``, but
+    the daily rows meet other data only once. Everything else happens on a
+    table of one row per series and day: the rows are pre-aggregated per
+    ``(keys, order)`` (partial aggregation, so a hot station is reduced on
+    every task), the fallback means join that small table on ``(city, date)``,
+    and the running mean is a window over it, bounded by the number of days of
+    a series. The result joins back to the rows on ``(keys, order)``; a NULL
+    key matches only NULL.
+    """
+    value_cols = [v for _, v, _ in fallbacks]
+    fb = None
+    for means, value_col, _ in fallbacks:
+        m = means.select("city", "date", value_col)
+        fb = m if fb is None else fb.join(m, ["city", "date"], "full")
+    per_day = rows.groupBy(*keys, order).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.count(column).alias("_known"),
+        F.coalesce(F.sum(column), F.lit(0.0)).alias("_sum"),
+    )
+    if fb is not None:
+        per_day = per_day.join(fb, ["city", "date"], "left")
+        fallback = F.coalesce(*[F.col(v) for v in value_cols])
+    else:
+        fallback = F.lit(None).cast("double")
+    missing = F.col("_n") - F.col("_known")
+    day_sum = F.col("_sum") + F.when(fallback.isNotNull(), missing * fallback).otherwise(F.lit(0.0))
+    day_n = F.col("_known") + F.when(fallback.isNotNull(), missing).otherwise(F.lit(0))
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    day = per_day.select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys],
+        F.col(order).alias("_k_order"),
+        *[F.col(v) for v in value_cols],
+        F.try_divide(F.sum(day_sum).over(w), F.sum(day_n).over(w)).alias("_running"),
+    )
+    cond = [rows[k].eqNullSafe(day[f"_k_{k}"]) for k in keys] + [rows[order] == day["_k_order"]]
+    joined = rows.join(day, cond, "left")
+    value = F.coalesce(F.col(column), *[F.col(v) for v in value_cols], F.round(F.col("_running"), 0))
+    sources = [F.when(F.col(column).isNotNull(), F.lit(SOURCE_DAILY))]
+    sources += [F.when(F.col(v).isNotNull(), F.lit(name)) for _, v, name in fallbacks]
+    sources.append(F.when(F.col("_running").isNotNull(), F.lit(SOURCE_IMPUTED)))
+    out = joined.select(
+        *[F.col(c) for c in rows.columns if c != column],
+        value.alias(column),
+        F.coalesce(*sources).alias("source"),
+    )
+    return out

@@ -19,8 +19,8 @@ from airlake.operators.gapfill import (
     SOURCE_HOURLY,
     archive_daily_means,
     backfill,
+    backfill_and_impute,
     hourly_daily_means,
-    impute_expanding_mean,
 )
 from airlake.session import configure, workspace
 from airlake.sources import sinks
@@ -66,9 +66,15 @@ def backfill_cascade(
 
 def imputed_daily(daily: DataFrame, hourly: DataFrame, archive: DataFrame, aliases: DataFrame) -> DataFrame:
     """Backfilled rows with the remaining gaps imputed from each station's running mean."""
-    return impute_expanding_mean(backfill_cascade(daily, hourly, archive, aliases)).select(
-        *BACKFILL_COLUMNS
+    rows = dated_daily(daily).select(*BACKFILL_COLUMNS[:-1])
+    out = backfill_and_impute(
+        rows,
+        [
+            (hourly_daily_means(hourly), "pm25_hourly", SOURCE_HOURLY),
+            (archive_daily_means(archive, aliases), "pm25_final", SOURCE_ARCHIVE),
+        ],
     )
+    return out.select(*BACKFILL_COLUMNS)
 
 
 def add_index(rows: DataFrame, bands: Bands, column: str = "pm25") -> DataFrame:

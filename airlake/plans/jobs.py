@@ -266,3 +266,28 @@ def all_pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
         "city", "station", "date",
         *[bands.sub_index(p, F.col(p)).alias(f"{p}_index") for p in DAILY_READINGS],
     )
+
+
+def dominant_pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall index of each daily row: the highest of its seven sub-indices, and which pollutant sets it.
+
+    The overall index is the usual reading of an air-quality index: a day is as
+    bad as its worst pollutant. Ties go to the first pollutant in the order
+    pm25, pm10, no2, nh3, so2, co, o3. Rows without any indexed reading keep a
+    NULL index and pollutant.
+    """
+    house = di.Lakehouse(spark, data_dir)
+    bands = house.bands
+    subs = all_pollutant_sub_indices(spark, data_dir)
+    indices = [F.col(f"{p}_index") for p in DAILY_READINGS]
+    overall = F.greatest(*indices)
+    dominant = F.coalesce(*[F.when(F.col(f"{p}_index") == overall, F.lit(p)) for p in DAILY_READINGS])
+    n_indexed = sum((c.isNotNull().cast("int") for c in indices), F.lit(0))
+    return subs.select(
+        "city", "station", "date",
+        overall.alias("aqi"),
+        dominant.alias("dominant_pollutant"),
+        bands.category_of(overall).alias("aqi_category"),
+        n_indexed.alias("n_indexed"),
+    )
+

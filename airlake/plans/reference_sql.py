@@ -541,3 +541,17 @@ WRITE_PARTITIONED_INDEX_SQL = WITH_SILVER + (
 MERGE_LATE_DAILY_ROWS_SQL = WITH_SILVER + (
     "SELECT city, loc, station, date, pm25, aqi_pm25, aqi_category FROM silver"
 )
+
+_SUB = ", ".join(f"{p}_index" for p in _DAILY)
+
+DOMINANT_POLLUTANT_INDEX_SQL = f"""
+WITH s AS ({ALL_POLLUTANT_SUB_INDICES_SQL}),
+cb AS ({CLEAN_BREAKPOINTS_SQL}),
+o AS (SELECT *, list_max([{_SUB}]) AS aqi FROM s)
+SELECT o.city, o.station, o.date, o.aqi,
+       CASE {" ".join(f"WHEN {p}_index = o.aqi THEN '{p}'" for p in _DAILY)} END AS dominant_pollutant,
+       (SELECT min(aqi_category) FROM cb WHERE o.aqi BETWEEN cb.aqi_min AND cb.aqi_max) AS aqi_category,
+       CAST({" + ".join(f"({p}_index IS NOT NULL)::INTEGER" for p in _DAILY)} AS INTEGER) AS n_indexed
+FROM o
+"""
+

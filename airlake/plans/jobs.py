@@ -291,3 +291,26 @@ def dominant_pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
         n_indexed.alias("n_indexed"),
     )
 
+
+def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month, how many calendar days carry a valid daily PM2.5 reading before backfill.
+
+    ``n_days`` counts days with any row, ``n_valid_days`` days with at least one
+    valid reading, and ``completeness`` is ``n_valid_days`` over the days of the
+    month. Rows without a station or a parseable date are left out. Days are
+    deduplicated per station first, so the distinct count never gathers a hot
+    station's rows in one place.
+    """
+    rows = di.dated_daily(di.Lakehouse(spark, data_dir).feeds.daily).where(F.col("station").isNotNull())
+    days = rows.groupBy("city", "station", "date").agg(F.count("pm25").alias("_valid"))
+    month = F.trunc(F.col("date"), "month")
+    per_month = days.groupBy("city", "station", month.alias("month_start")).agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.count(F.when(F.col("_valid") > 0, 1)).alias("n_valid_days"),
+    )
+    length = F.dayofmonth(F.last_day(F.col("month_start")))
+    return per_month.select(
+        "city", "station", "month_start", "n_days", "n_valid_days",
+        (F.col("n_valid_days") / length).alias("completeness"),
+    )
+

@@ -555,3 +555,13 @@ SELECT o.city, o.station, o.date, o.aqi,
 FROM o
 """
 
+STATION_COMPLETENESS_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}),
+d AS (SELECT city, station, date, count(pm25) AS valid FROM cd
+      WHERE date IS NOT NULL AND station IS NOT NULL GROUP BY city, station, date)
+SELECT city, station, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS n_days,
+       count(*) FILTER (WHERE valid > 0) AS n_valid_days,
+       (count(*) FILTER (WHERE valid > 0)) / day(last_day(min(date))) AS completeness
+FROM d GROUP BY city, station, date_trunc('month', date)
+"""
+

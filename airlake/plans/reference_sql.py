@@ -565,3 +565,133 @@ SELECT city, station, CAST(date_trunc('month', date) AS DATE) AS month_start, co
 FROM d GROUP BY city, station, date_trunc('month', date)
 """
 
+
+# ---- band ranges, sentinels, quality and validation ----------------------------------
+
+_CLOSED = "\\s*([0-9]*\\.?[0-9]+)\\s*-\\s*([0-9]*\\.?[0-9]+)\\s*"
+_OPEN = "\\s*([0-9]*\\.?[0-9]+)\\s*\\+\\s*"
+_RANGE_P = ("pm25", "pm10", "no2", "o3", "co", "so2", "nh3", "pb")
+
+
+def _range_bounds(p: str) -> str:
+    c = f"{p}_range"
+    lo = (
+        f"CASE WHEN regexp_full_match({c}, '{_CLOSED}') THEN CAST(regexp_extract({c}, '^{_CLOSED}$', 1) AS DOUBLE) "
+        f"WHEN regexp_full_match({c}, '{_OPEN}') THEN CAST(regexp_extract({c}, '^{_OPEN}$', 1) AS DOUBLE) END"
+    )
+    hi = f"CASE WHEN regexp_full_match({c}, '{_CLOSED}') THEN CAST(regexp_extract({c}, '^{_CLOSED}$', 2) AS DOUBLE) END"
+    return f"{lo} AS {p}_min, {hi} AS {p}_max"
+
+
+PARSE_BAND_RANGES_SQL = (
+    "SELECT category AS aqi_category, " + ", ".join(_range_bounds(p) for p in _RANGE_P) + " FROM band_ranges"
+)
+
+_SIGNED = "[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?"
+
+
+def _sentinel(p: str) -> str:
+    t = _strip(p)
+    return (
+        f"CASE WHEN {p} IN ('NA', 'None') THEN NULL "
+        f"WHEN regexp_full_match({t}, '{_SIGNED}') THEN CAST({t} AS DOUBLE) END"
+    )
+
+
+NULL_SENTINELS_SQL = (
+    f"SELECT {_file_name('source_file', '_combined.csv')} AS city, timestamp_text, location, "
+    + ", ".join(f"{_sentinel(p)} AS {p}" for p in _DAILY)
+    + " FROM daily_feed"
+)
+
+_LONG_READINGS = " UNION ALL ".join(
+    f"SELECT {_file_name('source_file', '_combined.csv')} AS city, '{p}' AS pollutant, {p} AS value FROM daily_feed"
+    for p in _DAILY
+)
+
+READING_QUALITY_PROFILE_SQL = f"""
+WITH l AS ({_LONG_READINGS}),
+k AS (
+  SELECT city, pollutant,
+         CASE WHEN value IS NULL THEN 'null' WHEN value IN ('NA', 'None') THEN 'marker'
+              WHEN {_strip('value')} = '' THEN 'empty' WHEN regexp_full_match(value, '{_NUM}') THEN 'valid'
+              ELSE 'invalid' END AS cls
+  FROM l)
+SELECT city, pollutant, count(*) AS n_rows,
+       count(*) FILTER (WHERE cls = 'null') AS n_null, count(*) FILTER (WHERE cls = 'marker') AS n_marker,
+       count(*) FILTER (WHERE cls = 'empty') AS n_empty, count(*) FILTER (WHERE cls = 'valid') AS n_valid,
+       count(*) FILTER (WHERE cls = 'invalid') AS n_invalid
+FROM k GROUP BY city, pollutant
+"""
+
+
+def _missing_sql(p: str) -> str:
+    return f"({p} IS NULL OR {p} = '' OR {p} IN ('NA', 'None'))"
+
+
+_REASONS = ", ".join(
+    [
+        f"CASE WHEN {_day('timestamp_text')} IS NULL THEN 'bad_date' END",
+        f"CASE WHEN location IS NULL OR {_strip('location')} = '' THEN 'missing_location' END",
+    ]
+    + [
+        item
+        for p in _DAILY
+        for item in (
+            f"CASE WHEN {_missing_sql(p)} THEN 'missing_{p}' END",
+            f"CASE WHEN NOT {_missing_sql(p)} AND NOT regexp_full_match({p}, '{_NUM}') THEN 'invalid_{p}' END",
+        )
+    ]
+)
+
+VALIDATE_DAILY_READINGS_SQL = f"""
+WITH r AS (
+  SELECT {_file_name('source_file', '_combined.csv')} AS city, timestamp_text, location, pm25,
+         list_sort(list_distinct([{_REASONS}])) AS reasons
+  FROM daily_feed)
+SELECT city, timestamp_text, location, pm25, reasons,
+       NOT (list_has_any(reasons, ['bad_date', 'missing_location', 'missing_pm25', 'invalid_pm25'])) AS is_valid
+FROM r
+"""
+
+APPEND_EVOLVING_BATCHES_SQL = WITH_API + (
+    "SELECT response_id, batch_id, station_id, observed_at, pm25, pm10, no2, so2, co, o3, nh3 FROM parsed"
+)
+
+# ---- bounds for the approximate summaries (not equalities) -------------------------------
+
+
+def _rank_bounds(values: str, keys: str, quantiles: dict[str, float]) -> str:
+    """Per group: exact n and, per quantile, the least and greatest value within the allowed rank band."""
+    cols = []
+    for name, q in quantiles.items():
+        lo = f"r >= {q} * n - 0.01 * n - 1"
+        hi = f"r <= {q} * n + 0.01 * n + 1"
+        cols.append(f"min(v) FILTER (WHERE {lo} AND {hi}) AS {name}_lo, max(v) FILTER (WHERE {lo} AND {hi}) AS {name}_hi")
+    return f"""
+WITH x AS ({values}),
+y AS (SELECT *, row_number() OVER (PARTITION BY {keys} ORDER BY v) AS r, count(*) OVER (PARTITION BY {keys}) AS n FROM x)
+SELECT {keys}, min(n) AS n, {", ".join(cols)} FROM y GROUP BY {keys}
+"""
+
+
+APPROX_PM25_PERCENTILE_BOUNDS_SQL = _rank_bounds(
+    WITH_SILVER + "SELECT city, CAST(year(date) AS INTEGER) AS year, pm25 AS v FROM silver WHERE pm25 IS NOT NULL",
+    "city, year",
+    {"p50": 0.5, "p90": 0.9, "p99": 0.99},
+)
+
+APPROX_MONTHLY_MEDIAN_BOUNDS_SQL = _rank_bounds(
+    WITH_API + (
+        "SELECT city, CAST(date_trunc('month', observed_at) AS DATE) AS month_start, pm25 AS v "
+        "FROM newest WHERE pm25 IS NOT NULL"
+    ),
+    "city, month_start",
+    {"median": 0.5},
+)
+
+EXACT_DISTINCT_STATIONS_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL})
+SELECT city, CAST(year(date) AS INTEGER) AS year, count(DISTINCT station) AS stations, count(*) AS n_rows
+FROM cd WHERE date IS NOT NULL AND station IS NOT NULL AND pm25 IS NOT NULL GROUP BY city, year(date)
+"""

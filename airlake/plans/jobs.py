@@ -314,3 +314,36 @@ def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("n_valid_days") / length).alias("completeness"),
     )
 
+
+def fallback_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each fallback feed's daily PM2.5 differs from the daily feed, per city.
+
+    On every city and date where the daily feed has a valid PM2.5 (its mean over
+    the day's rows, unrounded) and a fallback feed has a daily mean, the
+    difference is fallback minus daily. One row per city and fallback feed:
+    days compared, mean difference (bias), mean and largest absolute
+    difference. Everything is aggregated per city and day before the join, so
+    the join meets one row per city and day on each side.
+    """
+    f = di.Lakehouse(spark, data_dir).feeds
+    daily = (
+        di.dated_daily(f.daily)
+        .groupBy("city", "date")
+        .agg(F.avg("pm25").alias("daily_pm25"))
+        .where(F.col("daily_pm25").isNotNull())
+    )
+    fallbacks = _hourly_means(f.hourly).select(
+        "city", "date", F.lit("hourly").alias("feed"), F.col("pm25_hourly").alias("fallback_pm25")
+    ).unionByName(
+        _archive_means(f.archive, f.aliases).select(
+            "city", "date", F.lit("archive").alias("feed"), F.col("pm25_final").alias("fallback_pm25")
+        )
+    ).where(F.col("fallback_pm25").isNotNull())
+    diff = F.col("fallback_pm25") - F.col("daily_pm25")
+    return daily.join(fallbacks, ["city", "date"]).groupBy("city", "feed").agg(
+        F.count(F.lit(1)).alias("n_days"),
+        F.avg(diff).alias("mean_diff"),
+        F.avg(F.abs(diff)).alias("mean_abs_diff"),
+        F.max(F.abs(diff)).alias("max_abs_diff"),
+    )
+

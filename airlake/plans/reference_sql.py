@@ -695,3 +695,18 @@ WITH cd AS ({CLEAN_DAILY_READINGS_SQL})
 SELECT city, CAST(year(date) AS INTEGER) AS year, count(DISTINCT station) AS stations, count(*) AS n_rows
 FROM cd WHERE date IS NOT NULL AND station IS NOT NULL AND pm25 IS NOT NULL GROUP BY city, year(date)
 """
+
+FALLBACK_AGREEMENT_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}),
+d AS (SELECT city, date, avg(pm25) AS daily_pm25 FROM cd WHERE date IS NOT NULL GROUP BY city, date
+      HAVING avg(pm25) IS NOT NULL),
+fb AS (SELECT city, date, 'hourly' AS feed, pm25_hourly AS v FROM ({HOURLY_DAILY_MEANS_SQL})
+       UNION ALL
+       SELECT city, date, 'archive', pm25_final FROM ({ARCHIVE_DAILY_MEANS_SQL}))
+SELECT d.city, fb.feed, count(*) AS n_days, avg(fb.v - d.daily_pm25) AS mean_diff,
+       avg(abs(fb.v - d.daily_pm25)) AS mean_abs_diff, max(abs(fb.v - d.daily_pm25)) AS max_abs_diff
+FROM d JOIN fb ON d.city = fb.city AND d.date = fb.date
+WHERE fb.v IS NOT NULL
+GROUP BY d.city, fb.feed
+"""
+

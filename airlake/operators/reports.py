@@ -8,7 +8,7 @@ gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.text import (
@@ -172,3 +172,41 @@ def latest_station_readings(daily: DataFrame) -> DataFrame:
         F.col("_b.pm25").alias("pm25"),
         F.col("_b.landed_at").alias("landed_at"),
     )
+
+
+def spike_flags(
+    daily: DataFrame, factor: float = 3.0, lookback_days: int = 30, min_prior_days: int = 7
+) -> DataFrame:
+    """Station-days whose mean PM2.5 is more than ``factor`` times the station's trailing median.
+
+    Valid cleaned readings are first reduced to one mean per station and day
+    (partial aggregation, so a hot station costs no more than its share of the
+    scan). The median of the station's daily means over the previous
+    ``lookback_days`` calendar days, when at least ``min_prior_days`` of them
+    have a value, is the baseline; the window therefore sorts at most one row
+    per station and day.
+    """
+    rows = clean_daily(daily).where(
+        F.col("date").isNotNull() & F.col("station").isNotNull() & F.col("pm25").isNotNull()
+    )
+    days = rows.groupBy("city", "station", "date").agg(
+        F.avg("pm25").alias("day_mean"), F.count(F.lit(1)).alias("n_rows")
+    )
+    w = (
+        Window.partitionBy("city", "station")
+        .orderBy(F.unix_date(F.col("date")))
+        .rangeBetween(-lookback_days, -1)
+    )
+    base = days.select(
+        "*",
+        F.percentile(F.col("day_mean"), F.lit(0.5)).over(w).alias("trailing_median"),
+        F.count(F.lit(1)).over(w).alias("_prior"),
+    )
+    flagged = base.where(
+        (F.col("_prior") >= min_prior_days) & (F.col("day_mean") > F.lit(factor) * F.col("trailing_median"))
+    )
+    return flagged.select(
+        "city", "station", "date", "day_mean", "trailing_median",
+        F.try_divide(F.col("day_mean"), F.col("trailing_median")).alias("ratio"),
+        "n_rows",
+    )

@@ -347,3 +347,8 @@ def fallback_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(F.abs(diff)).alias("max_abs_diff"),
     )
 
+
+def spike_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose mean PM2.5 exceeds three times the station's trailing 30-day median."""
+    return reports.spike_flags(di.Lakehouse(spark, data_dir).feeds.daily)
+

@@ -710,3 +710,17 @@ WHERE fb.v IS NOT NULL
 GROUP BY d.city, fb.feed
 """
 
+SPIKE_FLAGS_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}),
+d AS (SELECT city, station, date, avg(pm25) AS day_mean, count(*) AS n_rows FROM cd
+      WHERE date IS NOT NULL AND station IS NOT NULL AND pm25 IS NOT NULL GROUP BY city, station, date),
+w AS (SELECT *,
+             median(day_mean) OVER p AS trailing_median,
+             count(*) OVER p AS prior_days
+      FROM d
+      WINDOW p AS (PARTITION BY city, station ORDER BY date
+                   RANGE BETWEEN INTERVAL 30 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT city, station, date, day_mean, trailing_median, day_mean / NULLIF(trailing_median, 0) AS ratio, n_rows
+FROM w WHERE prior_days >= 7 AND day_mean > 3 * trailing_median
+"""
+

@@ -206,3 +206,48 @@ def backfill_and_impute(
         F.coalesce(*sources).alias("source"),
     )
     return out
+
+
+def fill_readings(
+    rows: DataFrame,
+    fallback: DataFrame | None,
+    spec: dict[str, tuple[list[str], int]],
+    keys: tuple[str, ...] = ("city", "station"),
+    order: str = "date",
+) -> DataFrame:
+    """Backfills and imputes several readings at once, with one join of the rows.
+
+    ``spec`` maps each reading column to its fallback value columns (in
+    priority order, found in ``fallback`` by ``city`` and ``date``) and its
+    decimal scale. A missing reading takes the first fallback value, else the
+    running mean of the series' known and backfilled values dated on or before
+    it, rounded half-up to the reading's scale. Sums run on values scaled to
+    whole numbers, so they are exact whatever the order of addition.
+    """
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for p, (_, scale) in spec.items():
+        m = float(10**scale)
+        aggs.append(F.count(p).alias(f"_k_{p}"))
+        aggs.append(F.coalesce(F.sum(F.round(F.col(p) * m, 0)), F.lit(0.0)).alias(f"_s_{p}"))
+    per_day = rows.groupBy(*keys, order).agg(*aggs)
+    if fallback is not None:
+        per_day = per_day.join(fallback, ["city", "date"], "left")
+    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    cols = [*[F.col(k).alias(f"_key_{k}") for k in keys], F.col(order).alias("_key_order")]
+    for p, (fallback_cols, scale) in spec.items():
+        m = float(10**scale)
+        fb = F.coalesce(*[F.col(c) for c in fallback_cols]) if fallback_cols else F.lit(None).cast("double")
+        missing = F.col("_n") - F.col(f"_k_{p}")
+        day_sum = F.col(f"_s_{p}") + F.when(fb.isNotNull(), missing * F.round(fb * m, 0)).otherwise(F.lit(0.0))
+        day_n = F.col(f"_k_{p}") + F.when(fb.isNotNull(), missing).otherwise(F.lit(0))
+        cols.append(fb.alias(f"_fb_{p}"))
+        cols.append(F.try_divide(F.sum(day_sum).over(w), F.sum(day_n).over(w)).alias(f"_run_{p}"))
+    day = per_day.select(*cols)
+    cond = [rows[k].eqNullSafe(day[f"_key_{k}"]) for k in keys] + [rows[order] == day["_key_order"]]
+    joined = rows.join(day, cond, "left")
+    filled = []
+    for p, (_, scale) in spec.items():
+        m = float(10**scale)
+        imputed = F.round(F.col(f"_run_{p}"), 0) / F.lit(m)
+        filled.append(F.coalesce(F.col(p), F.col(f"_fb_{p}"), imputed).alias(p))
+    return joined.select(*[F.col(c) for c in rows.columns if c not in spec], *filled)

@@ -16,7 +16,8 @@ from airlake.operators.gapfill import archive_daily_means as _archive_means
 from airlake.operators.gapfill import hourly_daily_means as _hourly_means
 from airlake.plans import daily_index as di
 from airlake.sources import sinks
-from airlake.sources.tables import DAILY_READINGS
+from airlake.operators.gapfill import fill_readings
+from airlake.sources.tables import DAILY_READINGS, reading_scale
 
 
 # ---- breakpoints -----------------------------------------------------------
@@ -268,6 +269,21 @@ def all_pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _overall_index(subs: DataFrame, bands) -> DataFrame:
+    """The highest sub-index of each row, the pollutant that sets it (first in reading order), its category."""
+    indices = [F.col(f"{p}_index") for p in DAILY_READINGS]
+    overall = F.greatest(*indices)
+    dominant = F.coalesce(*[F.when(F.col(f"{p}_index") == overall, F.lit(p)) for p in DAILY_READINGS])
+    n_indexed = sum((c.isNotNull().cast("int") for c in indices), F.lit(0))
+    return subs.select(
+        "city", "station", "date",
+        overall.alias("aqi"),
+        dominant.alias("dominant_pollutant"),
+        bands.category_of(overall).alias("aqi_category"),
+        n_indexed.alias("n_indexed"),
+    )
+
+
 def dominant_pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overall index of each daily row: the highest of its seven sub-indices, and which pollutant sets it.
 
@@ -277,19 +293,32 @@ def dominant_pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL index and pollutant.
     """
     house = di.Lakehouse(spark, data_dir)
+    return _overall_index(all_pollutant_sub_indices(spark, data_dir), house.bands)
+
+
+def backfilled_overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overall index of each daily row after all seven readings are backfilled and imputed.
+
+    Each reading is filled as PM2.5 is in the daily index: the daily value,
+    else the hourly then the archive daily mean of the city and date (NH3 has
+    no fallback), else the running mean of the station's series rounded to the
+    reading's scale. The seven filled readings are indexed from their own
+    bands; the highest index and its pollutant are reported.
+    """
+    house = di.Lakehouse(spark, data_dir)
+    f = house.feeds
+    rows = di.dated_daily(f.daily).select("city", "station", "date", *DAILY_READINGS)
+    fallback = _hourly_means(f.hourly).join(_archive_means(f.archive, f.aliases), ["city", "date"], "full")
+    spec = {
+        p: (([] if p == "nh3" else [f"{p}_hourly", f"{p}_final"]), reading_scale(p)) for p in DAILY_READINGS
+    }
+    filled = fill_readings(rows, fallback, spec)
     bands = house.bands
-    subs = all_pollutant_sub_indices(spark, data_dir)
-    indices = [F.col(f"{p}_index") for p in DAILY_READINGS]
-    overall = F.greatest(*indices)
-    dominant = F.coalesce(*[F.when(F.col(f"{p}_index") == overall, F.lit(p)) for p in DAILY_READINGS])
-    n_indexed = sum((c.isNotNull().cast("int") for c in indices), F.lit(0))
-    return subs.select(
+    subs = filled.select(
         "city", "station", "date",
-        overall.alias("aqi"),
-        dominant.alias("dominant_pollutant"),
-        bands.category_of(overall).alias("aqi_category"),
-        n_indexed.alias("n_indexed"),
+        *[bands.sub_index(p, F.col(p)).alias(f"{p}_index") for p in DAILY_READINGS],
     )
+    return _overall_index(subs, bands)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -724,3 +724,38 @@ SELECT city, station, date, day_mean, trailing_median, day_mean / NULLIF(trailin
 FROM w WHERE prior_days >= 7 AND day_mean > 3 * trailing_median
 """
 
+
+
+def _filled(p: str) -> str:
+    if p == "nh3":
+        return "d.nh3 AS nh3"
+    return f"COALESCE(d.{p}, h.{p}_hourly, a.{p}_final) AS {p}"
+
+
+def _imputed(p: str) -> str:
+    m = 10 ** _scale(p)
+    run = f"sum(round({p} * {m}, 0)) OVER w / NULLIF(count({p}) OVER w, 0)"
+    return f"COALESCE({p}, round({run}, 0) / {m}) AS {p}"
+
+
+BACKFILLED_OVERALL_INDEX_SQL = f"""
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}),
+hm AS ({HOURLY_DAILY_MEANS_SQL}),
+am AS ({ARCHIVE_DAILY_MEANS_SQL}),
+cb AS ({CLEAN_BREAKPOINTS_SQL}),
+bf AS (SELECT d.city, d.station, d.date, {", ".join(_filled(p) for p in _DAILY)}
+       FROM cd d
+       LEFT JOIN hm h ON d.city = h.city AND d.date = h.date
+       LEFT JOIN am a ON d.city = a.city AND d.date = a.date
+       WHERE d.date IS NOT NULL),
+imp AS (SELECT city, station, date, {", ".join(_imputed(p) for p in _DAILY)}
+        FROM bf
+        WINDOW w AS (PARTITION BY city, station ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+s AS (SELECT d.city, d.station, d.date, {", ".join(_sub_index(p) for p in _DAILY)} FROM imp d),
+o AS (SELECT *, list_max([{_SUB}]) AS aqi FROM s)
+SELECT o.city, o.station, o.date, o.aqi,
+       CASE {" ".join(f"WHEN {p}_index = o.aqi THEN '{p}'" for p in _DAILY)} END AS dominant_pollutant,
+       (SELECT min(aqi_category) FROM cb WHERE o.aqi BETWEEN cb.aqi_min AND cb.aqi_max) AS aqi_category,
+       CAST({" + ".join(f"({p}_index IS NOT NULL)::INTEGER" for p in _DAILY)} AS INTEGER) AS n_indexed
+FROM o
+"""

@@ -35,6 +35,7 @@ JOBS = {
     "station_completeness": jobs.station_completeness,
     "fallback_agreement": jobs.fallback_agreement,
     "spike_flags": jobs.spike_flags,
+    "backfilled_overall_index": jobs.backfilled_overall_index,
     "api_station_registry": api_jobs.api_station_registry,
     "load_history": api_jobs.load_history,
 }

@@ -28,6 +28,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose ``doc_id`` is in ``ids``; null matches null."""
+    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of equal key from batches that are sorted by it; a group may span batches."""
     held: list[pa.RecordBatch] = []

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm.common import SPACES, checkpointed, table
+from airlake.llm.common import SPACES, checkpointed, documents_among, table
 
 #: Runs that the rows are dealt to at first, and how many of them one round merges into one.
 RUNS = 512
@@ -57,8 +57,7 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The documents that stay, one row for each text, with all their columns."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    return documents_among(docs, exact_duplicates(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id"])
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.boosted_trees import Forest, fit_forest
-from airlake.llm.common import checkpointed, table
+from airlake.llm.common import checkpointed, documents_among, table
 
 #: Labelled rows that a forest is fitted on at most; beyond that, those of the smallest hash.
 TRAINING_ROWS = 50_000
@@ -105,8 +105,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the classifier doesn't reject, with all their columns."""
-    good = scored_documents(docs, labels).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(good, docs["doc_id"].eqNullSafe(good["doc_id"]), "left_semi")
+    return documents_among(docs, scored_documents(docs, labels).where("predicted = 1").select("doc_id"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

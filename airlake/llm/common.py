@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -17,15 +18,18 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """The rows written to the session's checkpoint folder, without their lineage.
+    """The rows, written as a table to the session's checkpoint folder and read from there.
 
-    The folder is the one the session names; only where it names none, a folder beside the
-    session's tables is set.
+    Executors share that folder, so a lost one costs no rows, and later plans start afresh with the
+    table's true size. The folder is the one the session names; only where it names none, one beside
+    the session's tables is set.
     """
     spark = df.sparkSession
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints")
-    return df.checkpoint(eager=True)
+    path = f"{spark.sparkContext.getCheckpointDir()}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:

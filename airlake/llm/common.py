@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: The white space that separates words: space, and the control characters 9 to 13.
 SPACES = " \t\n\x0b\x0c\r"
@@ -37,6 +38,17 @@ def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
 
 
+def hashed_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
+    """At most ``most`` rows, about that many if there are more, chosen by a hash of ``key``.
+
+    Tasks leave out most other rows themselves, so what they hand on doesn't grow with their number.
+    """
+    share = most / max(1, rows.count())
+    if share < 1:
+        rows = rows.where(F.pmod(F.xxhash64(*key), F.lit(1 << 40)) < int(share * (1 << 40)))
+    return rows.orderBy(F.xxhash64(F.lit(1), *key), *key).limit(most)
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Tables of equal key from batches that are sorted by it; a group may span batches."""
     held: list[pa.RecordBatch] = []

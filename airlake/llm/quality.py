@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.boosted_trees import Forest, fit_forest
-from airlake.llm.common import checkpointed, documents_among, table
+from airlake.llm.common import checkpointed, documents_among, hashed_sample, table
 
-#: Labelled rows that a forest is fitted on at most; beyond that, those of the smallest hash.
+#: Labelled rows that a forest is fitted on at most; beyond that, a hash of the id chooses.
 TRAINING_ROWS = 50_000
 #: Documents of at least this score count as good.
 THRESHOLD = 0.3
@@ -71,7 +71,7 @@ def fit_quality(stats: DataFrame, labels: DataFrame, most: int = TRAINING_ROWS)
     Null labels are left out. At most ``most`` rows reach the driver, chosen by a hash of the id.
     """
     labels = labels.where("quality is not null").select("doc_id", F.col("quality").cast("double"))
-    chosen = stats.join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).select("stats", "quality").toPandas()
+    chosen = hashed_sample(stats.join(labels, "doc_id"), most, "doc_id").select("stats", "quality").toPandas()
     rows = np.array(chosen["stats"].tolist(), float).reshape(len(chosen), len(STATISTICS))
     return fit_forest(rows, chosen["quality"].to_numpy(float))
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.llm.boosted_trees import Forest
-from airlake.llm.common import table
+from airlake.llm.common import hashed_sample, table
 from airlake.llm.random_forest import fit_random_forest
 
 #: A token that could be a secret, if it also has a digit.
@@ -80,12 +80,12 @@ class SecretModel:
 def fit_secret_model(findings: DataFrame, most: int = TRAINING_ROWS) -> SecretModel:
     """A model fitted on labelled findings: ``token``, ``before``, ``after`` and ``is_secret``.
 
-    Rows with a null token or label are left out. At most ``most`` rows reach the driver, those of
-    the smallest hash.
+    Rows with a null token or label are left out. At most ``most`` rows reach the driver, chosen
+    by a hash.
     """
     text = [F.coalesce(c, F.lit("")).alias(c) for c in ("before", "after")]
     usable = findings.where("length(token) > 0 and is_secret is not null").select("token", *text, F.col("is_secret").cast("int"))
-    return SecretModel([tuple(r) for r in usable.orderBy(F.xxhash64("token", "before"), "token", "before", "after").limit(most).collect()])
+    return SecretModel([tuple(r) for r in hashed_sample(usable, most, "token", "before", "after").collect()])
 
 
 def secrets_in(docs: DataFrame, model: SecretModel) -> DataFrame:

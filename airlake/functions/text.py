@@ -52,11 +52,15 @@ def clean_reading(c: Column | str, scale: int = 0) -> Column:
 
 
 def round_mean(c: Column | str, scale: int = 0) -> Column:
-    """Mean of a column rounded half-up; fractional scales average exact decimals."""
+    """Mean of a column rounded half-up; the column's values have at most ``scale`` decimals.
+
+    Fractional values are averaged as whole tenths (hundredths and so on), which are exact and
+    can't overflow.
+    """
     c = _c(c)
     if scale == 0:
         return F.round(F.avg(c), 0)
-    return F.round(F.avg(c.cast("decimal(18,6)")), scale).cast("double")
+    return F.round(F.avg(F.round(c * 10**scale, 0)), 0) / 10**scale
 
 
 def signed_number(c: Column | str) -> Column:

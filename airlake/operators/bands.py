@@ -17,9 +17,6 @@ from pyspark.sql import functions as F
 from airlake.functions.text import plain_number
 from airlake.sources.tables import BAND_POLLUTANTS
 
-# Largest breakpoint table accepted for an in-expression lookup.
-MAX_BANDS = 64
-
 
 def clean_breakpoints(bands: DataFrame) -> DataFrame:
     """Makes the sixteen pollutant bounds numeric; category and index bounds stay as they are.
@@ -73,18 +70,15 @@ class Band:
 
 @dataclass(frozen=True)
 class Bands:
-    """A small breakpoint table held as values, for lookups built as expressions."""
+    """A breakpoint table, one row per band, held as values for lookups built as expressions."""
 
     rows: tuple
 
     @classmethod
-    def from_frame(cls, clean: DataFrame, max_rows: int = MAX_BANDS) -> "Bands":
-        """Reads a cleaned breakpoint table after checking that it is small."""
-        got = clean.limit(max_rows + 1).collect()
-        if len(got) > max_rows:
-            raise ValueError(f"breakpoint table has more than {max_rows} rows")
+    def from_frame(cls, clean: DataFrame) -> "Bands":
+        """Reads a cleaned breakpoint table."""
         rows = []
-        for r in got:
+        for r in clean.collect():
             d = r.asDict()
             bounds = {p: (d.get(f"{p}_min"), d.get(f"{p}_max")) for p in BAND_POLLUTANTS}
             rows.append(Band(d["aqi_category"], d["aqi_min"], d["aqi_max"], bounds))
@@ -119,6 +113,14 @@ class Bands:
         """Index value of a concentration by linear interpolation inside its band."""
         return sub_index_of(self.band(pollutant, value), value)
 
+    def capped_index(self, pollutant: str, value: Column) -> Column:
+        """The index value of a concentration; above the top band, that band's highest index."""
+        usable = self._matching(pollutant)
+        if not usable:
+            return self.sub_index(pollutant, value)
+        above = F.when(value > F.lit(usable[-1].bounds[pollutant][1]), F.lit(usable[-1].aqi_max).cast("double"))
+        return F.coalesce(self.sub_index(pollutant, value), above)
+
     def category_of(self, index: Column) -> Column:
         """Category whose closed ``[aqi_min, aqi_max]`` holds an index value; NULL if none."""
         expr = None

@@ -77,7 +77,8 @@ def validate_daily(daily: DataFrame) -> DataFrame:
     ``reasons`` holds sorted distinct codes: ``bad_date``, ``missing_location``,
     ``missing_<p>`` (NULL, empty, ``NA`` or ``None``) and ``invalid_<p>`` (any
     other text that is not a plain unsigned decimal). A row is valid unless it
-    has a bad date, no location, or a missing or invalid PM2.5.
+    has a bad date, no location, or a missing or invalid PM2.5. All raw columns stay, so that
+    valid rows can be used and the others repaired.
     """
     checks = [
         F.when(parse_day(F.col("timestamp_text")).isNull(), F.lit("bad_date")),
@@ -94,9 +95,7 @@ def validate_daily(daily: DataFrame) -> DataFrame:
     blocking = F.array(*[F.lit(r) for r in BLOCKING_REASONS])
     return daily.select(
         daily_city(daily).alias("city"),
-        "timestamp_text",
-        "location",
-        "pm25",
+        *daily.columns,
         reasons.alias("reasons"),
     ).withColumn("is_valid", ~F.arrays_overlap(F.col("reasons"), blocking))
 

@@ -61,7 +61,7 @@ def validate_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = sinks.read(spark, checked_path)
     sinks.overwrite(checked.where("is_valid").drop("reasons", "is_valid"), house.path("silver", "daily_valid"))
     sinks.overwrite(checked.where("not is_valid"), house.path("quarantine", "daily_rows"))
-    return checked
+    return checked.select("city", "timestamp_text", "location", "pm25", "reasons", "is_valid")
 
 
 # ---- gap filling -------------------------------------------------------------
@@ -268,6 +268,12 @@ def all_pollutant_sub_indices(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _capped_sub_indices(rows: DataFrame, bands) -> DataFrame:
+    """The sub-indices of each row, in which a reading above its top band has that band's highest index."""
+    indices = [bands.capped_index(p, F.col(p)).alias(f"{p}_index") for p in DAILY_READINGS]
+    return rows.select("city", "station", "date", *indices)
+
+
 def _overall_index(subs: DataFrame, bands) -> DataFrame:
     """The highest sub-index of each row, the pollutant that sets it (first in reading order), its category."""
     indices = [F.col(f"{p}_index") for p in DAILY_READINGS]
@@ -292,7 +298,8 @@ def dominant_pollutant_index(spark: SparkSession, data_dir: str) -> DataFrame:
     NULL index and pollutant.
     """
     house = di.Lakehouse(spark, data_dir)
-    return _overall_index(all_pollutant_sub_indices(spark, data_dir), house.bands)
+    bands = house.bands
+    return _overall_index(_capped_sub_indices(di.dated_daily(house.feeds.daily), bands), bands)
 
 
 def backfilled_overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,11 +320,7 @@ def backfilled_overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     filled = fill_readings(rows, fallback, spec)
     bands = house.bands
-    subs = filled.select(
-        "city", "station", "date",
-        *[bands.sub_index(p, F.col(p)).alias(f"{p}_index") for p in DAILY_READINGS],
-    )
-    return _overall_index(subs, bands)
+    return _overall_index(_capped_sub_indices(filled, bands), bands)
 
 
 def station_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

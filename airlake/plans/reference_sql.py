@@ -448,6 +448,15 @@ def _sub_index(p: str) -> str:
     )
 
 
+def _capped_index(p: str) -> str:
+    top = f"FROM cb b WHERE b.{p}_min IS NOT NULL AND b.{p}_max IS NOT NULL"
+    within = _sub_index(p).removesuffix(f" AS {p}_index")
+    return (
+        f"COALESCE({within}, CASE WHEN d.{p} > (SELECT max(b.{p}_max) {top}) "
+        f"THEN (SELECT arg_max(b.aqi_max, b.{p}_min) {top}) END) AS {p}_index"
+    )
+
+
 ALL_POLLUTANT_SUB_INDICES_SQL = f"""
 WITH cd AS ({CLEAN_DAILY_READINGS_SQL}), cb AS ({CLEAN_BREAKPOINTS_SQL})
 SELECT d.city, d.station, d.date, {", ".join(_sub_index(p) for p in _DAILY)}
@@ -545,8 +554,10 @@ MERGE_LATE_DAILY_ROWS_SQL = WITH_SILVER + (
 _SUB = ", ".join(f"{p}_index" for p in _DAILY)
 
 DOMINANT_POLLUTANT_INDEX_SQL = f"""
-WITH s AS ({ALL_POLLUTANT_SUB_INDICES_SQL}),
+WITH cd AS ({CLEAN_DAILY_READINGS_SQL}),
 cb AS ({CLEAN_BREAKPOINTS_SQL}),
+s AS (SELECT d.city, d.station, d.date, {", ".join(_capped_index(p) for p in _DAILY)}
+      FROM cd d WHERE d.date IS NOT NULL),
 o AS (SELECT *, list_max([{_SUB}]) AS aqi FROM s)
 SELECT o.city, o.station, o.date, o.aqi,
        CASE {" ".join(f"WHEN {p}_index = o.aqi THEN '{p}'" for p in _DAILY)} END AS dominant_pollutant,
@@ -751,7 +762,7 @@ bf AS (SELECT d.city, d.station, d.date, {", ".join(_filled(p) for p in _DAILY)}
 imp AS (SELECT city, station, date, {", ".join(_imputed(p) for p in _DAILY)}
         FROM bf
         WINDOW w AS (PARTITION BY city, station ORDER BY date RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-s AS (SELECT d.city, d.station, d.date, {", ".join(_sub_index(p) for p in _DAILY)} FROM imp d),
+s AS (SELECT d.city, d.station, d.date, {", ".join(_capped_index(p) for p in _DAILY)} FROM imp d),
 o AS (SELECT *, list_max([{_SUB}]) AS aqi FROM s)
 SELECT o.city, o.station, o.date, o.aqi,
        CASE {" ".join(f"WHEN {p}_index = o.aqi THEN '{p}'" for p in _DAILY)} END AS dominant_pollutant,

@@ -15,23 +15,22 @@ from pyspark.sql import functions as F
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a folder holds a readable table (a ``_SUCCESS`` marker or data files)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
-    return fs.exists(p) and len(fs.listStatus(p)) > 0
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    """Names of the sub-folders of ``path`` (empty when it does not exist)."""
+    """Whether a folder holds a table: a data file outside the folders of unfinished writes."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
+        return False
+    folders = [p]
+    while folders:
+        for status in fs.listStatus(folders.pop()):
+            if status.getPath().getName().startswith(("_", ".")):
+                continue
+            if status.isFile():
+                return True
+            folders.append(status.getPath())
+    return False
 
 
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:

@@ -50,6 +50,15 @@ def resolve_aliases(names: DataFrame, aliases: DataFrame, column: str = "city")
     )
 
 
+def _part_sums(rows: DataFrame, keys: tuple[str, ...], readings: tuple[str, ...]) -> DataFrame:
+    """Sums and counts of cleaned readings by key, in whole tenths where a reading has a decimal."""
+    aggs = []
+    for r in readings:
+        units = F.round(clean_reading(F.col(r), reading_scale(r)) * 10 ** reading_scale(r), 0)
+        aggs += [F.sum(units).alias(f"_sum_{r}"), F.count(units).alias(f"_n_{r}")]
+    return rows.groupBy(*keys).agg(*aggs)
+
+
 def _daily_means(rows: DataFrame, readings: dict[str, str], suffix: str) -> DataFrame:
     """Cleans readings and averages them per city and date, each rounded half-up."""
     aggs = []
@@ -81,13 +90,21 @@ def archive_cities(archive: DataFrame, aliases: DataFrame) -> DataFrame:
 
 
 def archive_daily_means(archive: DataFrame, aliases: DataFrame) -> DataFrame:
-    """One rounded daily value per canonical city and date for six archive readings."""
+    """One rounded daily value per canonical city and date for six archive readings.
+
+    Readings are added up per file and day first, so only these sums are joined with the cities.
+    """
     files = archive_cities(archive, aliases)
     rows = archive.select(
         "source_file", parse_day(F.col("obs_text")).alias("date"), *ARCHIVE_READINGS
     ).where(F.col("date").isNotNull())
-    rows = rows.join(files, "source_file").where(F.col("city").isNotNull())
-    return _daily_means(rows, {r: r for r in ARCHIVE_READINGS}, "_final")
+    parts = _part_sums(rows, ("source_file", "date"), ARCHIVE_READINGS)
+    parts = parts.join(files, "source_file").where(F.col("city").isNotNull())
+    means = []
+    for r in ARCHIVE_READINGS:
+        mean = F.try_divide(F.sum(f"_sum_{r}"), F.sum(f"_n_{r}"))
+        means.append((F.round(mean, 0) / 10 ** reading_scale(r)).alias(f"{r}_final"))
+    return parts.groupBy("city", "date").agg(*means)
 
 
 def backfill(
@@ -115,42 +132,6 @@ def backfill(
     ).drop(*drop)
 
 
-def impute_expanding_mean(
-    rows: DataFrame,
-    keys: tuple[str, ...] = ("city", "station"),
-    order: str = "date",
-    column: str = "pm25",
-) -> DataFrame:
-    """Replaces a missing value with the mean of the series' known values dated on or before it.
-
-    The mean covers every non-NULL value of the same series (``keys``; a NULL
-    key is a series of its own) dated on or before the row's date, rounded
-    half-up; imputed values never feed other rows' means, and leading gaps stay
-    NULL. The result does not depend on row order.
-    """
-    per_day = rows.groupBy(*keys, order).agg(
-        F.sum(column).alias("_sum"), F.count(column).alias("_n")
-    )
-    w = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    running = per_day.select(
-        *keys,
-        order,
-        F.try_divide(F.sum("_sum").over(w), F.sum("_n").over(w)).alias("_running"),
-    )
-    cond = [rows[k].eqNullSafe(running[k]) for k in keys] + [rows[order] == running[order]]
-    joined = rows.join(running, cond, "left").select(rows["*"], running["_running"])
-    filled = F.when(F.col(column).isNull(), F.round(F.col("_running"), 0)).otherwise(F.col(column))
-    out = joined.withColumn(column, filled)
-    if "source" in rows.columns:
-        out = out.withColumn(
-            "source",
-            F.when(rows["source"].isNull() & F.col(column).isNotNull(), F.lit(SOURCE_IMPUTED)).otherwise(
-                F.col("source")
-            ),
-        )
-    return out.drop("_running")
-
-
 def backfill_and_impute(
     rows: DataFrame,
     fallbacks: list[tuple[DataFrame, str, str]],
@@ -160,8 +141,9 @@ def backfill_and_impute(
 ) -> DataFrame:
     """Backfills from fallback daily means, then imputes from the running mean, in one join.
 
-    The same result as ``backfill`` followed by ``impute_expanding_mean``, but
-    the daily rows meet other data only once. Everything else happens on a
+    A value still missing after the backfill becomes the mean of the series' known values dated on
+    or before it, rounded half-up; imputed values never feed other means, and leading gaps stay NULL.
+    The daily rows meet other data only once. Everything else happens on a
     table of one row per series and day: the rows are pre-aggregated per
     ``(keys, order)`` (partial aggregation, so a hot station is reduced on
     every task), the fallback means join that small table on ``(city, date)``,

@@ -115,12 +115,13 @@ def test_index_never_falls_as_concentration_rises(spark, bands):
     assert gaps is None
 
 
-def test_band_table_size_is_checked(spark):
+def test_band_table_may_have_any_length(spark):
     rows = spark.range(100).select(
         F.col("id").cast("string").alias("aqi_category"),
         F.col("id").cast("int").alias("aqi_min"),
         F.col("id").cast("int").alias("aqi_max"),
-        *[F.lit("1").alias(f"{p}_{e}") for p in ("pm25", "pm10", "no2", "so2", "o3", "co", "nh3", "pb") for e in ("min", "max")],
+        *[F.col("id").cast("string").alias(f"{p}_{e}") for p in ("pm25", "pm10", "no2", "so2", "o3", "co", "nh3", "pb") for e in ("min", "max")],
     )
-    with pytest.raises(ValueError):
-        Bands.from_frame(clean_breakpoints(rows))
+    bands = Bands.from_frame(clean_breakpoints(rows))
+    value = spark.range(1).select(bands.band("pm25", F.lit(99.0))["aqi_category"], bands.capped_index("pm25", F.lit(500.0))).first()
+    assert tuple(value) == ("99", 99.0)

@@ -7,4 +7,4 @@ Spark MLlib. Every operator is a DataFrame transformation over all series at
 once, keyed by a ``city`` column rather than one table per city.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

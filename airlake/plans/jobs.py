@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from airlake.functions.text import display_number
 from airlake.operators import cleaning, reports, summaries
 from airlake.operators.bands import parse_band_ranges as _parse_band_ranges
-from airlake.operators.gapfill import archive_daily_means as _archive_means
 from airlake.operators.gapfill import fill_readings
-from airlake.operators.gapfill import hourly_daily_means as _hourly_means
 from airlake.plans import daily_index as di
 from airlake.sources import sinks
 from airlake.sources.tables import DAILY_READINGS, reading_scale
@@ -26,9 +24,7 @@ from airlake.sources.tables import DAILY_READINGS, reading_scale
 def clean_breakpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric breakpoint bounds, written as the silver breakpoint table."""
     house = di.Lakehouse(spark, data_dir)
-    path = house.path("silver", "aqi_category")
-    sinks.overwrite(house.clean_bands, path)
-    return sinks.read(spark, path)
+    return house.stored("aqi_category", ("aqi_bands",), lambda: house.clean_bands)
 
 
 def parse_band_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,25 +64,24 @@ def validate_daily_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly feed reduced to one rounded daily mean per city and date."""
-    return _hourly_means(di.Lakehouse(spark, data_dir).feeds.hourly)
+    return di.Lakehouse(spark, data_dir).hourly_means()
 
 
 def archive_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive feed reduced to one rounded daily value per canonical city and date."""
-    f = di.Lakehouse(spark, data_dir).feeds
-    return _archive_means(f.archive, f.aliases)
+    return di.Lakehouse(spark, data_dir).archive_means()
 
 
 def backfill_from_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 with gaps filled from the hourly feed only."""
-    f = di.Lakehouse(spark, data_dir).feeds
-    return di.backfill_from_hourly(f.daily, f.hourly)
+    house = di.Lakehouse(spark, data_dir)
+    return di.backfill_from_hourly(house.feeds.daily, house.hourly_means())
 
 
 def backfill_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 with gaps filled from the hourly feed, then the archive."""
-    f = di.Lakehouse(spark, data_dir).feeds
-    return di.backfill_cascade(f.daily, f.hourly, f.archive, f.aliases)
+    house = di.Lakehouse(spark, data_dir)
+    return di.backfill_cascade(house.feeds.daily, house.hourly_means(), house.archive_means())
 
 
 def impute_expanding_mean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +115,7 @@ def build_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     house = di.Lakehouse(spark, data_dir)
     path = house.path("gold", "monthly")
     sinks.overwrite_evolving(spark, summaries.gold_monthly(house.silver(), house.bands), path)
+    house.publish("monthly_index", path)
     return sinks.read(spark, path).select("loc", "month", "avg_aqi", "aqi_category")
 
 
@@ -312,9 +308,8 @@ def backfilled_overall_index(spark: SparkSession, data_dir: str) -> DataFrame:
     bands; the highest index and its pollutant are reported.
     """
     house = di.Lakehouse(spark, data_dir)
-    f = house.feeds
-    rows = di.dated_daily(f.daily).select("city", "station", "date", *DAILY_READINGS)
-    fallback = _hourly_means(f.hourly).join(_archive_means(f.archive, f.aliases), ["city", "date"], "full")
+    rows = di.dated_daily(house.feeds.daily).select("city", "station", "date", *DAILY_READINGS)
+    fallback = house.hourly_means().join(house.archive_means(), ["city", "date"], "full")
     spec = {
         p: (([] if p == "nh3" else [f"{p}_hourly", f"{p}_final"]), reading_scale(p)) for p in DAILY_READINGS
     }
@@ -356,17 +351,17 @@ def fallback_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     difference. Everything is aggregated per city and day before the join, so
     the join meets one row per city and day on each side.
     """
-    f = di.Lakehouse(spark, data_dir).feeds
+    house = di.Lakehouse(spark, data_dir)
     daily = (
-        di.dated_daily(f.daily)
+        di.dated_daily(house.feeds.daily)
         .groupBy("city", "date")
         .agg(F.avg("pm25").alias("daily_pm25"))
         .where(F.col("daily_pm25").isNotNull())
     )
-    fallbacks = _hourly_means(f.hourly).select(
+    fallbacks = house.hourly_means().select(
         "city", "date", F.lit("hourly").alias("feed"), F.col("pm25_hourly").alias("fallback_pm25")
     ).unionByName(
-        _archive_means(f.archive, f.aliases).select(
+        house.archive_means().select(
             "city", "date", F.lit("archive").alias("feed"), F.col("pm25_final").alias("fallback_pm25")
         )
     ).where(F.col("fallback_pm25").isNotNull())

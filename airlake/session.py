@@ -16,6 +16,7 @@ import re
 from pyspark.sql import SparkSession
 
 ROOT_CONF = "spark.airlake.root"
+DATABASE_CONF = "spark.airlake.database"
 
 # Settings the jobs rely on; applied by ``configure`` and by ``build_session``.
 SQL_SETTINGS = {
@@ -83,9 +84,21 @@ def root(spark: SparkSession) -> str:
     return os.path.join(base, "airlake")
 
 
+def _slug(data_dir: str) -> str:
+    name = os.path.basename(os.path.normpath(data_dir))
+    return re.sub(r"[^A-Za-z0-9]+", "_", name).strip("_") or "data"
+
+
 def workspace(spark: SparkSession, data_dir: str) -> str:
     """Folder for the tables derived from one data folder, stable across runs."""
-    norm = os.path.normpath(data_dir)
-    slug = re.sub(r"[^A-Za-z0-9]+", "_", os.path.basename(norm)).strip("_") or "data"
-    digest = hashlib.sha1(norm.encode()).hexdigest()[:10]
-    return os.path.join(root(spark), f"{slug}-{digest}")
+    digest = hashlib.sha1(os.path.normpath(data_dir).encode()).hexdigest()[:10]
+    return os.path.join(root(spark), f"{_slug(data_dir)}-{digest}")
+
+
+def database(spark: SparkSession, data_dir: str) -> str:
+    """Catalog database that names the tables of one data folder.
+
+    ``spark.airlake.database`` when set, else ``airlake_`` and the folder's name. Of two folders
+    with the same name, the database shows the tables of the one used last.
+    """
+    return spark.conf.get(DATABASE_CONF, None) or f"airlake_{_slug(data_dir)}".lower()

@@ -1,7 +1,7 @@
 """Writing and reading the jobs' own tables (Parquet folders under a shared root).
 
-Writes go to paths, not to a metastore, so the same code runs on any cluster
-file system. A table is replaced whole by ``overwrite``; ``overwrite_evolving``
+Writes go to paths, so the same code runs on any cluster file system; ``publish``
+gives a written table a name in the catalog. A table is replaced whole by ``overwrite``; ``overwrite_evolving``
 also keeps columns that only the previous version had; ``append_evolving``
 adds a batch whose columns may differ from earlier batches.
 """
@@ -33,6 +33,30 @@ def exists(spark: SparkSession, path: str) -> bool:
     return False
 
 
+def finished(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ran to its end, as its ``_SUCCESS`` file tells."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
+def files_digest(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file in these folders is added, removed or written again.
+
+    The executors list the files and reduce names, sizes and times to one row; no content is read.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(file)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
+def publish(spark: SparkSession, database: str, name: str, path: str) -> None:
+    """Names the Parquet table at ``path`` as the view ``database.name`` of the session's catalog."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{location}`")
+
+
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replaces the table at ``path`` with ``df``."""
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -7,7 +7,9 @@ import re
 
 import pytest
 
+from airlake.operators.gapfill import hourly_daily_means
 from airlake.plans import api_jobs, forecast_jobs, index_tables, jobs
+from airlake.plans.daily_index import Lakehouse
 from tests.helpers import data_dir
 
 JOBS = {
@@ -54,10 +56,11 @@ def test_plan_has_no_forbidden_operators(spark, name):
         assert op not in plan, f"{name} plan contains {op}"
 
 
-def test_silver_scans_read_only_used_columns(spark):
-    from airlake.plans.daily_index import Lakehouse
-
-    plan = _plan(Lakehouse(spark, data_dir("sf0.001")).silver())
+@pytest.mark.parametrize("table", [Lakehouse.build_index, lambda house: hourly_daily_means(house.feeds.hourly)])
+def test_index_scans_read_only_used_columns(spark, table):
+    plan = _plan(table(Lakehouse(spark, data_dir("sf0.001"))))
+    for op in FORBIDDEN:
+        assert op not in plan
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas, plan
     for s in schemas:

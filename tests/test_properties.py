@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.text import clean_reading, plain_number
 from airlake.operators.cleaning import daily_city
+from airlake.operators.gapfill import archive_daily_means, hourly_daily_means
 from airlake.plans import daily_index as di
 from airlake.sources.tables import Feeds
 from tests.helpers import canonical_rows, data_dir
@@ -25,8 +26,9 @@ def test_a_city_index_does_not_depend_on_other_cities(spark):
     f = house.feeds
     city = f.daily.select(daily_city(f.daily).alias("c")).groupBy("c").count().orderBy(F.desc("count")).first()["c"]
     alone = f.daily.where(daily_city(f.daily) == city)
-    whole = di.silver_daily_index(f.daily, f.hourly, f.archive, f.aliases, house.bands).where(F.col("city") == city)
-    single = di.silver_daily_index(alone, f.hourly, f.archive, f.aliases, house.bands)
+    means = hourly_daily_means(f.hourly), archive_daily_means(f.archive, f.aliases)
+    whole = di.silver_daily_index(f.daily, *means, house.bands).where(F.col("city") == city)
+    single = di.silver_daily_index(alone, *means, house.bands)
     assert _rows(whole) == _rows(single)
 
 
@@ -34,9 +36,14 @@ def test_index_does_not_depend_on_input_partitioning(spark):
     folder = data_dir("odd")
     house = di.Lakehouse(spark, folder)
     f = house.feeds
-    base = di.silver_daily_index(f.daily, f.hourly, f.archive, f.aliases, house.bands)
+    base = di.silver_daily_index(
+        f.daily, hourly_daily_means(f.hourly), archive_daily_means(f.archive, f.aliases), house.bands
+    )
     shuffled = di.silver_daily_index(
-        f.daily.repartition(13), f.hourly.repartition(5), f.archive.repartition(3), f.aliases, house.bands
+        f.daily.repartition(13),
+        hourly_daily_means(f.hourly.repartition(5)),
+        archive_daily_means(f.archive.repartition(3), f.aliases),
+        house.bands,
     )
     assert _rows(base) == _rows(shuffled)
 
@@ -44,7 +51,9 @@ def test_index_does_not_depend_on_input_partitioning(spark):
 def test_backfill_keeps_rows_and_daily_values(spark):
     folder = data_dir("odd")
     feeds = Feeds(spark, folder)
-    filled = di.backfill_cascade(feeds.daily, feeds.hourly, feeds.archive, feeds.aliases)
+    filled = di.backfill_cascade(
+        feeds.daily, hourly_daily_means(feeds.hourly), archive_daily_means(feeds.archive, feeds.aliases)
+    )
     dated = di.dated_daily(feeds.daily)
     assert filled.count() == dated.count()
     kept = filled.where(F.col("source") == "daily").groupBy("pm25").count()

@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from airlake.functions.text import round_mean
 from airlake.operators.bands import Bands
-from airlake.plans import api_jobs
+from airlake.plans import api_jobs, forecast_jobs, jobs
 from airlake.plans.jobs import _capped_sub_indices, _overall_index
+from airlake.session import database
 from airlake.sources import sinks
+from tests.helpers import TABLES, canonical_rows, data_dir
 
 RESPONSES = "response_id long, batch_id long, source_url string, fetched_at timestamp, payload string"
 
@@ -68,3 +70,36 @@ def test_reading_above_the_top_band_is_the_worst(spark):
     day = day.withColumn("date", F.current_date()).withColumns({p: F.lit(2.0) for p in ("no2", "nh3", "so2", "co", "o3")})
     got = _overall_index(_capped_sub_indices(day, bands), bands).first()
     assert (got.aqi, got.dominant_pollutant, got.aqi_category) == (999.0, "pm25", "c99")
+
+
+def scanned(df) -> set[str]:
+    """The landed tables among the files that a result is read from."""
+    return {t for t in TABLES for f in df.inputFiles() if f"{t}.parquet" in f}
+
+
+def test_reports_read_the_stored_index_until_new_rows_land(spark, tmp_path):
+    folder = str(tmp_path / "landed")
+    for t in TABLES:
+        spark.read.parquet(f"{data_dir('sf0.001')}/{t}.parquet").write.parquet(f"{folder}/{t}.parquet")
+    before = jobs.daily_summary(spark, folder)
+    features = forecast_jobs.assembled_feature_vectors(spark, folder)
+    assert scanned(before) == scanned(jobs.rank_stations(spark, folder)) == scanned(features) == set()
+    rows = canonical_rows(before.toPandas())
+    n, n_features = jobs.build_silver_daily_index(spark, folder).count(), features.count()
+
+    late = spark.read.parquet(f"{folder}/daily_feed.parquet").limit(1)
+    new = [late.withColumns({"timestamp_text": F.lit(f"{d:02d}-03-2031"), "pm25": F.lit("40")}) for d in range(1, 29)]
+    for day in new:
+        day.coalesce(1).write.mode("append").parquet(f"{folder}/daily_feed.parquet")
+    assert jobs.build_silver_daily_index(spark, folder).count() == n + len(new)
+    assert forecast_jobs.assembled_feature_vectors(spark, folder).count() > n_features
+    assert jobs.daily_summary(spark, folder).where("date >= '2031-03-01'").count() == len(new)
+    assert canonical_rows(before.toPandas()) == rows
+
+
+def test_tables_have_names(spark):
+    folder = data_dir("odd")
+    names = database(spark, folder)
+    index, monthly = jobs.build_silver_daily_index(spark, folder), jobs.build_gold_monthly(spark, folder)
+    assert spark.table(f"{names}.daily_index").count() == index.count() > 0
+    assert spark.table(f"{names}.monthly_index").count() == monthly.count() > 0

@@ -25,37 +25,36 @@ FEED_SUFFIX = {"daily": DAILY_SUFFIX, "hourly": HOURLY_SUFFIX, "archive": ARCHIV
 FEED_DATE_COLUMN = {"daily": "timestamp_text", "hourly": "obs_text", "archive": "obs_text"}
 
 
-def feed_rows(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
-    """All rows of the three feeds as ``(feed, city, date, landed_at)``.
+def feed_days(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
+    """Row counts of the three feeds as ``(feed, city, date, landed, n_rows)``, one row per file and pair of days.
 
     The city comes from the file name of each feed, with alias spellings
-    replaced by canonical names; aliases are resolved on the distinct file
-    names only and joined back, so the alias join touches one row per file.
+    replaced by canonical names. Rows are counted before the aliases are
+    resolved, so neither the raw rows nor a large file's share of them are
+    shuffled.
     """
     parts = []
     for feed, df in feeds.items():
-        parts.append(
-            df.select(
-                F.lit(feed).alias("feed"),
-                "source_file",
-                parse_day(F.col(FEED_DATE_COLUMN[feed])).alias("date"),
-                "landed_at",
-            )
-        )
-    rows = parts[0]
+        counts = df.groupBy(
+            "source_file",
+            parse_day(F.col(FEED_DATE_COLUMN[feed])).alias("date"),
+            F.to_date("landed_at").alias("landed"),
+        ).agg(F.count(F.lit(1)).alias("n_rows"))
+        city = name_from_file(F.col("source_file"), FEED_SUFFIX[feed])
+        parts.append(counts.select(F.lit(feed).alias("feed"), city.alias("city"), "date", "landed", "n_rows"))
+    days = parts[0]
     for p in parts[1:]:
-        rows = rows.unionByName(p)
-    files = rows.select("feed", "source_file").distinct()
-    suffix = F.coalesce(*[F.when(F.col("feed") == f, name_from_file(F.col("source_file"), s)) for f, s in FEED_SUFFIX.items()])
-    files = resolve_aliases(files.withColumn("city", suffix), aliases)
-    return rows.join(files, ["feed", "source_file"]).where(F.col("city").isNotNull())
+        days = days.unionByName(p)
+    return resolve_aliases(days.where(F.col("city").isNotNull()), aliases)
 
 
 def discover_feeds(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
     """Every city with which of the daily, hourly and archive feeds it has, and their row counts."""
-    rows = feed_rows(feeds, aliases)
-    counts = [F.count(F.when(F.col("feed") == f, 1)).alias(f"rows_{f}") for f in FEED_SUFFIX]
-    per_city = rows.groupBy("city").agg(*counts)
+    counts = [
+        F.coalesce(F.sum(F.when(F.col("feed") == f, F.col("n_rows"))), F.lit(0)).alias(f"rows_{f}")
+        for f in FEED_SUFFIX
+    ]
+    per_city = feed_days(feeds, aliases).groupBy("city").agg(*counts)
     return per_city.select(
         "city",
         *[(F.col(f"rows_{f}") > 0).alias(f"has_{f}") for f in FEED_SUFFIX],
@@ -65,10 +64,10 @@ def discover_feeds(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame
 
 def feed_coverage(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
     """Date coverage of every city in each feed: span, rows, distinct days, gaps, bad dates."""
-    rows = feed_rows(feeds, aliases)
-    agg = rows.groupBy("city", "feed").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(F.col("date").isNull(), 1)).alias("n_bad_dates"),
+    bad = F.when(F.col("date").isNull(), F.col("n_rows"))
+    agg = feed_days(feeds, aliases).groupBy("city", "feed").agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.coalesce(F.sum(bad), F.lit(0)).alias("n_bad_dates"),
         F.min("date").alias("first_date"),
         F.max("date").alias("last_date"),
         F.countDistinct("date").alias("n_dates"),
@@ -89,11 +88,10 @@ def lateness_band(days: F.Column) -> F.Column:
 
 def late_arrivals(feeds: dict[str, DataFrame], aliases: DataFrame) -> DataFrame:
     """How late rows land relative to the day they describe, per feed, city and lateness band."""
-    rows = feed_rows(feeds, aliases).where(F.col("date").isNotNull())
-    lateness = F.datediff(F.to_date("landed_at"), F.col("date"))
-    rows = rows.withColumn("lateness", lateness).withColumn("band", lateness_band(F.col("lateness")))
-    return rows.groupBy("feed", "city", "band").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.max("lateness").cast("int").alias("max_lateness")
+    days = feed_days(feeds, aliases).where(F.col("date").isNotNull())
+    lateness = F.datediff("landed", "date")
+    return days.groupBy("feed", "city", lateness_band(lateness).alias("band")).agg(
+        F.sum("n_rows").alias("n_rows"), F.max(lateness).cast("int").alias("max_lateness")
     )
 
 

@@ -61,10 +61,10 @@ def test_index_scans_read_only_used_columns(spark, table):
     plan = _plan(table(Lakehouse(spark, data_dir("sf0.001"))))
     for op in FORBIDDEN:
         assert op not in plan
-    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
-    assert schemas, plan
-    for s in schemas:
-        assert "landed_at" not in s
+    scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
+    assert scans, plan
+    for columns in scans:
+        assert "landed_at" not in columns
 
 
 def test_city_year_table_prunes_partitions(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -14,14 +15,15 @@ from airlake.llm.common import checkpointed, table
 KINDS = ("email", "ip", "card", "phone")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starting only where a run of digits starts finds the same matches, without trying every digit of a long run.
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 
 #: Strings that could be personal data of a kind, if their context says so.
 LOOSE = {
-    "email": re.compile(r"[A-Za-z0-9._-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]+)+"),
+    "email": re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]+ ?[\[(](?:at|AT)[\])] ?[A-Za-z0-9-]+(?:(?:\.| ?[\[(](?:dot|DOT)[\])] ?)[A-Za-z0-9-]+)+"),
     "ip": re.compile(r"(?<![0-9A-Fa-f:])(?:[0-9A-Fa-f]{1,4}:){7}[0-9A-Fa-f]{1,4}(?![0-9A-Fa-f:])"),
     "card": re.compile(r"(?<![0-9.-])[0-9]{4}(?:[ -]?[0-9]{4}){3}(?![0-9.-])"),
     "phone": re.compile(r"(?<![0-9.+-])\(?[0-9]{2,4}\)?(?:[ -][0-9]{2,4}){1,4}(?![0-9.-])"),
@@ -72,10 +74,12 @@ def fixed_spans(text: str) -> list[tuple[int, int, int]]:
 
 def loose_spans(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
     """Kind, start and end of strings outside the known spans that could be personal data."""
+    starts, ends = sorted(x[1] for x in known), sorted(x[2] for x in known)
     found = []
     for kind, name in enumerate(KINDS):
         for m in LOOSE[name].finditer(text) if SIGNS[name].search(text) else ():
-            if all(m.end() <= start or end <= m.start() for _, start, end in known):
+            # As many known spans start before its end as end before its start, so none overlaps it.
+            if bisect_left(starts, m.end()) == bisect_right(ends, m.start()):
                 found.append((kind, *m.span()))
     return found
 

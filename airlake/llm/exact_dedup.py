@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.llm.common import SPACES, checkpointed, documents_among, table
+from airlake.llm.common import SPACES, checkpointed, table
 
 #: Runs that the rows are dealt to at first, and how many of them one round merges into one.
 RUNS = 512
 FAN_IN = 8
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
+def text_digests(docs: DataFrame, *more: str) -> DataFrame:
     """One row per document: SHA-256 and length of its text without white space, and its code points.
 
-    A null text counts as an empty one.
+    A null text counts as an empty one. Columns named in ``more`` are passed on.
     """
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.translate(text, SPACES, "").alias("bare"), F.length(text).cast("long").alias("n_points")).select(
-        "doc_id", F.sha2("bare", 256).alias("text_sha256"), F.length("bare").cast("long").alias("n_bare"), "n_points"
+    return docs.select("doc_id", *more, F.translate(text, SPACES, "").alias("bare"), F.length(text).cast("long").alias("n_points")).select(
+        "doc_id", *more, F.sha2("bare", 256).alias("text_sha256"), F.length("bare").cast("long").alias("n_bare"), "n_points"
     )
 
 
@@ -38,7 +38,7 @@ def merge_runs(digests: DataFrame, runs: int = RUNS, fan_in: int = FAN_IN) -> Da
     while runs > 1:
         runs = -(-runs // fan_in)
         merged = merged.groupBy(F.floor(F.col("run") / fan_in).alias("run"), *key).agg(F.max("best").alias("best"), F.sum("group_size").alias("group_size"))
-    return merged.select(*key, F.bitwise_not("best.not_id").alias("keep_id"), "group_size")
+    return merged.select(*key, F.bitwise_not("best.not_id").alias("keep_id"), "best.n_points", "group_size")
 
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
@@ -50,14 +50,20 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ``kept`` and ``text_sha256``; other columns of ``docs`` are not read.
     """
     digests = checkpointed(text_digests(docs))
-    return digests.join(merge_runs(digests), ["text_sha256", "n_bare"]).select(
+    return digests.join(merge_runs(digests).drop("n_points"), ["text_sha256", "n_bare"]).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents that stay, one row for each text, with all their columns."""
-    return documents_among(docs, exact_duplicates(docs).where("kept").select("doc_id")).dropDuplicates(["doc_id"])
+    """The documents that stay, one row for each text, with all their columns.
+
+    Rows are found again by id, text and length, so rows that share an id but not a text all stay.
+    """
+    stay = merge_runs(checkpointed(text_digests(docs)))
+    rows = text_digests(docs.select("doc_id", "text", F.struct("*").alias("row")), "row")
+    same = [rows["doc_id"].eqNullSafe(stay["keep_id"]), *(rows[c] == stay[c] for c in ("text_sha256", "n_bare", "n_points"))]
+    return rows.join(stay, same, "left_semi").dropDuplicates(["text_sha256", "n_bare"]).select("row.*")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

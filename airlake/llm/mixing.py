@@ -209,7 +209,6 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
     def cut(text: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([part_of_text(*x) for x in zip(text, first, end, strict=True)])
 
-    whole = F.col("end_word") - F.col("first_word") == F.col("size")
     joined = docs.join(spans.withColumnsRenamed({c: f"_{c}" for c in spans.columns}), F.col("doc_id") == F.col("_doc_id"))
     whole = F.col("_end_word") - F.col("_first_word") == F.col("_size")
     parts = joined.where(~whole).withColumn("text", cut("text", "_first_word", "_end_word"))

@@ -1,10 +1,9 @@
 """Breakpoint bands: cleaning the band tables, looking up a band, interpolating the index.
 
 The breakpoint table has one row per category (six in practice) and does not
-grow with the data. After a checked size bound it is read once into a
-``Bands`` value, and each lookup becomes a ``CASE WHEN`` expression: no join,
-no shuffle, and the lookup stays inside whole-stage code generation. A table
-beyond the bound is rejected rather than silently broadcast.
+grow with the data. It is read once into a ``Bands`` value, and each lookup
+becomes a ``CASE WHEN`` expression with one branch per band: no join, no
+shuffle, and the lookup stays inside whole-stage code generation.
 """
 
 from __future__ import annotations
@@ -110,8 +109,19 @@ class Bands:
         return expr
 
     def sub_index(self, pollutant: str, value: Column) -> Column:
-        """Index value of a concentration by linear interpolation inside its band."""
-        return sub_index_of(self.band(pollutant, value), value)
+        """``round((aqi_max - aqi_min) / (hi - lo) * (value - lo) + aqi_min)``, half-up, in the value's band.
+
+        NULL without a band, with a NULL index bound, or for a band of zero width.
+        """
+        expr = None
+        for b in self._matching(pollutant):
+            lo, hi = b.bounds[pollutant]
+            index = F.lit(None).cast("double")
+            if None not in (b.aqi_min, b.aqi_max) and lo != hi:
+                index = F.round(F.lit((b.aqi_max - b.aqi_min) / (hi - lo)) * (value - F.lit(lo)) + F.lit(b.aqi_min), 0)
+            hit = (value >= F.lit(lo)) & (value <= F.lit(hi))
+            expr = F.when(hit, index) if expr is None else expr.when(hit, index)
+        return F.lit(None).cast("double") if expr is None else expr
 
     def capped_index(self, pollutant: str, value: Column) -> Column:
         """The index value of a concentration; above the top band, that band's highest index."""
@@ -137,12 +147,3 @@ class Bands:
             if b.category == category:
                 return b.bounds[pollutant][0]
         return None
-
-
-def sub_index_of(band: Column, value: Column) -> Column:
-    """``round((aqi_max - aqi_min) / (hi - lo) * (value - lo) + aqi_min)``, half-up.
-
-    NULL without a band, with a NULL bound, or for a band of zero width.
-    """
-    slope = F.try_divide(band["aqi_max"] - band["aqi_min"], band["hi"] - band["lo"])
-    return F.round(slope * (value - band["lo"]) + band["aqi_min"], 0)

@@ -28,6 +28,17 @@ def deliver(spark, folder: str, rows: list[tuple[int, int, str]]) -> None:
     spark.createDataFrame(full, RESPONSES).write.mode("overwrite").parquet(f"{folder}/api_responses.parquet")
 
 
+def test_merges_write_only_the_months_they_change(spark, tmp_path):
+    folder = str(tmp_path)
+    first = payload(1), payload(1).replace("2024-03", "2024-04")
+    deliver(spark, folder, [(1, 20200305, first[0]), (2, 20200305, first[1]), (3, 20240306, payload(3))])
+    got = {r.observed_at.month: r.pm25 for r in api_jobs.upsert_readings(spark, folder).collect()}
+    assert got == {3: 3.0, 4: 1.0}
+    path = api_jobs.Lakehouse(spark, folder).path("silver", "api_reading_versions")
+    written = spark.read.parquet(path).select("version", "month").distinct().collect()
+    assert sorted(map(tuple, written)) == [(0, "2024-03"), (0, "2024-04"), (1, "2024-03")]
+
+
 def test_deliveries_of_one_month_add_up_and_replays_replace(spark, tmp_path):
     folder = str(tmp_path)
     deliver(spark, folder, [(1, 20240305, payload(1)), (2, 20240305, "{broken")])

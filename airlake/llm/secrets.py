@@ -1,4 +1,4 @@
-"""Secrets in texts: long tokens that a forest, trained on labelled findings, tells from harmless ones."""
+"""Secrets in texts: long tokens and assigned values that a forest, trained on labelled findings, tells from harmless ones."""
 
 from __future__ import annotations
 
@@ -15,9 +15,14 @@ from airlake.llm.boosted_trees import Forest
 from airlake.llm.common import hashed_sample, table
 from airlake.llm.random_forest import fit_random_forest
 
-#: A token that could be a secret, if it also has a digit.
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
-DIGIT = re.compile(r"[0-9]")
+#: A token that could be a secret wherever it stands.
+LONG = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+#: An assignment, what stands before it if the value could be a secret of any length, and that value.
+ASSIGNMENT = re.compile(r"[:=][=>]?[ \t]{0,8}(?=[^\s:=])")
+NAMED = re.compile(r"(?:passw|passphrase|pwd|secret|token|key)[\w-]{0,30}[\"'\]]{0,2}[ \t]{0,8}$", re.IGNORECASE)
+VALUE = re.compile(r"""(?P<quote>["'`])(?P<quoted>(?:(?!(?P=quote))[^\\\n]|\\.)+)(?P=quote)|["'`]?(?P<bare>[^\s"'`]\S*)""")
+#: Characters that end a sentence or a list entry after a value without quotes; brackets only if the value doesn't open them.
+CLOSING = dict.fromkeys(",;.\"'`", "") | {")": "(", "]": "[", "}": "{"}
 #: Characters before and after a token that its neighbours are taken from.
 AROUND = 80
 #: Labelled findings that the forest is fitted on at most, and neighbouring words it knows.
@@ -27,7 +32,7 @@ KNOWN_WORDS = 40
 THRESHOLD = 0.5
 
 CLASSES = "aA9/"
-SIZES = ["length", "distinct", "words", "slashes", "extension", "dashes", "assigned", "quoted"]
+SIZES = ["length", "distinct", "words", "slashes", "extension", "dashes", "assigned", "quoted", "named"]
 
 
 def kinds(token: str) -> str:
@@ -41,6 +46,24 @@ def neighbours(before: str, after: str) -> list[str]:
     return words + [f">{x}" for x in re.findall(r"\w+", after.lower())[:1]]
 
 
+def candidates(text: str) -> list[tuple[int, int]]:
+    """Where texts could have a secret: long tokens, and whole values assigned to a password, secret, token or key.
+
+    A value may hold long tokens, which are candidates of their own.
+    """
+    found = {m.span() for m in LONG.finditer(text)}
+    for m in ASSIGNMENT.finditer(text):
+        if NAMED.search(text[max(0, m.start() - 60) : m.start()]) and (value := VALUE.match(text, m.end())):
+            start, end = value.span("quoted" if value["quoted"] else "bare")
+            if not value["quoted"]:
+                used = set(text[start:end])
+                while end > start and CLOSING.get(text[end - 1], text[end - 1]) not in used:
+                    end -= 1
+            if end > start:
+                found.add((start, end))
+    return sorted(found, key=lambda x: (x[0], -x[1]))
+
+
 def token_features(token: str, before: str, after: str, words: list[str], dictionary: frozenset[str]) -> list[float]:
     """Numbers about a token and its neighbours.
 
@@ -50,7 +73,7 @@ def token_features(token: str, before: str, after: str, words: list[str], dictio
     shape = kinds(token)
     steps = Counter(zip(shape, shape[1:], strict=False))
     covered = sum(len(x) for x in re.findall(r"[a-z]+|[A-Z][a-z]+", token) if len(x) > 2 and x.lower() in dictionary)
-    sizes = [len(token), len(set(token)) / len(token), covered / len(token), token.count("/"), bool(re.match(r"\.\w", after)), token.count("-"), before.rstrip(" \"'")[-1:] in ("=", ":"), before[-1:] in ("\"", "'")]
+    sizes = [len(token), len(set(token)) / len(token), covered / len(token), token.count("/"), bool(re.match(r"\.\w", after)), token.count("-"), before.rstrip(" \"'")[-1:] in ("=", ":"), before[-1:] in ("\"", "'"), bool(NAMED.search(before.rstrip(" \t\"'`").rstrip(":=>")[-60:]))]
     beside = set(neighbours(before, after))
     return [*map(float, sizes), *(steps[a, b] / len(token) for a in CLASSES for b in CLASSES), *(float(x in beside) for x in words)]
 
@@ -91,20 +114,22 @@ def fit_secret_model(findings: DataFrame, most: int = TRAINING_ROWS) -> SecretMo
 def secrets_in(docs: DataFrame, model: SecretModel) -> DataFrame:
     """The secrets in whole texts: ``doc_id``, ``start`` and ``end`` in code points, and ``score``.
 
-    A document without secrets, or with a null text, has no row.
+    A secret within another one has no row of its own, nor has a document without secrets or with a null text.
     """
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             places, found = [], []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True):
+            for row, (doc_id, text) in enumerate(zip(batch.column("doc_id").to_pylist(), batch.column("text"), strict=True)):
                 text = text.as_py() or ""
-                for m in CANDIDATE.finditer(text) if DIGIT.search(text) else ():
-                    if DIGIT.search(m.group()):
-                        places.append((doc_id, *m.span()))
-                        found.append((m.group(), text[max(0, m.start() - AROUND) : m.start()], text[m.end() : m.end() + AROUND]))
-            scores = model.scores(found)
-            kept = [(*place, score) for place, score in zip(places, scores.tolist(), strict=True) if score >= THRESHOLD]
+                for start, end in candidates(text):
+                    places.append((row, doc_id, start, end))
+                    found.append((text[start:end], text[max(0, start - AROUND) : start], text[end : end + AROUND]))
+            kept, last = [], (-1, 0)
+            for (row, *place), score in zip(places, model.scores(found).tolist(), strict=True):
+                if score >= THRESHOLD and (row, place[2]) > last:
+                    kept.append((*place, score))
+                    last = row, place[2]
             columns = zip(*kept, strict=True) if kept else [[]] * 4
             types = pa.int64(), pa.int32(), pa.int32(), pa.float64()
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types, strict=True)], ["doc_id", "start", "end", "score"])

@@ -38,6 +38,13 @@ def documents_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.join(ids, docs["doc_id"].eqNullSafe(ids["doc_id"]), "left_semi")
 
 
+def joined(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """An equi-join in which a null key matches null; the keys come from ``left``."""
+    other = right.withColumnsRenamed({k: f"{k} of right" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"`{k} of right`")) for k in keys]
+    return left.join(other, same, how).drop(*(f"{k} of right" for k in keys))
+
+
 def hashed_sample(rows: DataFrame, most: int, *key: str) -> DataFrame:
     """At most ``most`` rows, about that many if there are more, chosen by a hash of ``key``.
 

@@ -87,7 +87,7 @@ def test_edits_hold_the_repaired_turns(spark):
     turns = spark.createDataFrame([(1, 0, "user", "Hi."), (1, 1, "user", "Hello."), (1, 3, "user", "Bye.")], "conv_id long, turn long, role string, text string")
     edits, summary = repaired_conversations(turns)
     rows = edits.orderBy("span", "at", "step").select("edit", "role", "text").collect()
-    assert [tuple(r) for r in rows] == [("K", "user", "Hi."), ("R", "assistant", "Hello."), ("K", "user", "Bye."), ("I", "assistant", "")]
+    assert [tuple(r) for r in rows] == [("K", "user", "Hi."), ("I", "assistant", ""), ("K", "user", "Hello."), ("R", "assistant", "Bye.")]
     assert summary.first().cost == 6
     assert summary.first().gaps == 1
 

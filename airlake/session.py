@@ -24,6 +24,8 @@ SQL_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tasks that list folders; by default each of thousands of landing days has its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Long texts would otherwise make batches of thousands of rows too large for a Python worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(32 << 20),

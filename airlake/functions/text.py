@@ -63,6 +63,20 @@ def round_mean(c: Column | str, scale: int = 0) -> Column:
     return F.round(F.avg(F.round(c * 10**scale, 0)), 0) / 10**scale
 
 
+def exact_mean(c: Column | str, scale: int = 0) -> Column:
+    """Mean of a column rounded half-up to ``scale`` decimals, computed on exact decimals.
+
+    Binary doubles added in any order can miss a mean of exactly one half. Values from 10^15 up don't
+    fit the decimals; groups with such a value are averaged as doubles.
+    """
+    c = _c(c)
+    exact = (c.cast("decimal(28,12)") * 10**scale).cast("decimal(28,12)")
+    total, n = F.sum(exact), F.count(exact)
+    rest = total % n
+    whole = F.call_function("div", total, n) + F.when(rest + rest >= n, 1).otherwise(0)
+    return F.when(n == F.count(c), whole / 10**scale).otherwise(F.round(F.avg(c), scale))
+
+
 def signed_number(c: Column | str) -> Column:
     """Trimmed text read as a double if it is a signed decimal with optional exponent."""
     t = strip_ws(_c(c))

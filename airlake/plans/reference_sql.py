@@ -323,7 +323,7 @@ API_DAILY_INDEX_SQL = WITH_API + f""",
 cb AS ({CLEAN_BREAKPOINTS_SQL}),
 d AS (SELECT station_id, CAST(observed_at AS DATE) AS date,
              arg_max(city, (observed_at, response_id)) AS city, count(*) AS n_hours,
-             round(avg(pm25), 0) AS pm25
+             round(avg(CAST(pm25 AS DECIMAL(28, 12))), 0) AS pm25
       FROM newest GROUP BY 1, 2)
 SELECT d.station_id, d.date, d.city, d.n_hours, d.pm25,
        round((b.aqi_max - b.aqi_min) / NULLIF(b.pm25_max - b.pm25_min, 0) * (d.pm25 - b.pm25_min) + b.aqi_min, 0) AS aqi_pm25,

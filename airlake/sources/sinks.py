@@ -39,6 +39,15 @@ def finished(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
+def latest_version(spark: SparkSession, path: str) -> int:
+    """The highest ``version=N`` under ``path`` whose write ran to its end; -1 if there is none."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+    versions = [int(n.removeprefix("version=")) for n in names if n.startswith("version=")]
+    return max((v for v in versions if finished(spark, join_path(path, f"version={v}"))), default=-1)
+
+
 def files_digest(spark: SparkSession, paths: list[str]) -> str:
     """A text that changes when a file in these folders is added, removed or written again.
 
@@ -57,6 +66,14 @@ def publish(spark: SparkSession, database: str, name: str, path: str) -> None:
     spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{location}`")
 
 
+def publish_versions(spark: SparkSession, database: str, name: str, path: str, version: int) -> None:
+    """Names a table whose versions hold only the months they changed, as it stood at ``version``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    source = f"parquet.`{path.replace('`', '``')}` WHERE version <= {version}"
+    newest = f"SELECT month, max(version) FROM {source} GROUP BY month"
+    spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * EXCEPT (version, month) FROM {source} AND (month, version) IN ({newest})")
+
+
 def overwrite(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> None:
     """Replaces the table at ``path`` with ``df``."""
     w = df.write.mode("overwrite").option("partitionOverwriteMode", "static")

@@ -8,7 +8,9 @@ gathered into one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.text import (
@@ -131,10 +133,12 @@ def normalize_locations(locations: DataFrame, aliases: DataFrame) -> DataFrame:
 RAW_TIE_BREAK = ("timestamp_text", "location") + DAILY_READINGS
 
 
-def deduplicate_daily(daily: DataFrame) -> DataFrame:
-    """One reading per city, station and date: the most recently landed version.
+def newest_daily(daily: DataFrame, readings: tuple[str, ...], versions: dict[str, Callable[[Column, Column], Column] | None]) -> DataFrame:
+    """The most recently landed row per city, station and date, under one or more conditions.
 
-    Remaining ties keep the row whose raw texts are smallest, compared in file
+    Each entry of ``versions`` names a column that holds ``landed_at`` and the ``readings`` of the newest
+    row for which its function of landing time and date is true (NULL if there is none). ``n_versions``
+    counts all rows. Remaining ties keep the row whose raw texts are smallest, compared in file
     order with NULL first, so the result never depends on input order.
     ``min_by`` reduces versions before the shuffle.
     """
@@ -147,15 +151,16 @@ def deduplicate_daily(daily: DataFrame) -> DataFrame:
         (-F.unix_micros(F.col("landed_at"))).alias("_neg_landed"),
         *[F.col(f"_raw_{c}") for c in RAW_TIE_BREAK],
     )
-    kept = F.min_by(F.struct("landed_at", "pm25"), order)
-    return clean_rows.groupBy("city", "station", "date").agg(
-        kept.alias("_kept"), F.count(F.lit(1)).alias("n_versions")
-    ).select(
-        "city", "station", "date",
-        F.col("_kept.landed_at").alias("landed_at"),
-        F.col("_kept.pm25").alias("pm25"),
-        "n_versions",
-    )
+    kept = [
+        F.min_by(F.struct("landed_at", *readings), order if allowed is None else F.when(allowed(F.col("landed_at"), F.col("date")), order)).alias(name)
+        for name, allowed in versions.items()
+    ]
+    return clean_rows.groupBy("city", "station", "date").agg(*kept, F.count(F.lit(1)).alias("n_versions"))
+
+
+def deduplicate_daily(daily: DataFrame) -> DataFrame:
+    """One PM2.5 reading per city, station and date: the most recently landed version."""
+    return newest_daily(daily, ("pm25",), {"kept": None}).select("city", "station", "date", "kept.landed_at", "kept.pm25", "n_versions")
 
 
 def latest_station_readings(daily: DataFrame) -> DataFrame:

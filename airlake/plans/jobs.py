@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions.text import display_number
-from airlake.operators import cleaning, reports, summaries
+from airlake.operators import changes, cleaning, reports, summaries
 from airlake.operators.bands import parse_band_ranges as _parse_band_ranges
 from airlake.operators.gapfill import fill_readings
 from airlake.plans import daily_index as di
@@ -248,6 +248,17 @@ def deduplicate_daily_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.deduplicate_daily(di.Lakehouse(spark, data_dir).feeds.daily)
 
 
+def monthly_index_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's monthly index at its first release and now, and how far it moved."""
+    house = di.Lakehouse(spark, data_dir)
+    return changes.monthly_revisions(house.feeds.daily, house.bands)
+
+
+def long_term_city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly change of each city's index, whatever the season and whichever stations report."""
+    return changes.long_term_trend(di.Lakehouse(spark, data_dir).silver())
+
+
 def latest_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most recent valid PM2.5 reading of every daily-feed station."""
     return reports.latest_station_readings(di.Lakehouse(spark, data_dir).feeds.daily)

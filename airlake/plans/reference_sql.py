@@ -669,6 +669,79 @@ APPEND_EVOLVING_BATCHES_SQL = WITH_API + (
     "SELECT response_id, batch_id, station_id, observed_at, pm25, pm10, no2, so2, co, o3, nh3 FROM parsed"
 )
 
+API_CHANGE_FEED_SQL = WITH_API + """,
+v AS (SELECT *, row_number() OVER w AS version, """ + ", ".join(f"lag({p}) OVER w AS old_{p}" for p in ("pm25", "pm10", "no2", "so2", "co", "o3", "nh3")) + """
+      FROM parsed WINDOW w AS (PARTITION BY station_id, observed_at ORDER BY fetched_at, response_id)),
+c AS (SELECT *, list_sort(list_filter([""" + ", ".join(
+    f"CASE WHEN {p} IS DISTINCT FROM old_{p} THEN '{p}' END" for p in ("pm25", "pm10", "no2", "so2", "co", "o3", "nh3")
+) + """], lambda x: x IS NOT NULL)) AS changed FROM v)
+SELECT response_id, batch_id, station_id, observed_at, fetched_at,
+       CASE WHEN version = 1 THEN 'insert' ELSE 'update' END AS change, changed, pm25, pm10, no2, so2, co, o3, nh3
+FROM c WHERE version = 1 OR len(changed) > 0
+"""
+
+
+def _kept_daily(condition: str) -> str:
+    """The newest row of each city, station and date among the rows that meet a condition."""
+    return f"""
+  SELECT * FROM (
+    SELECT {_file_name('source_file', '_combined.csv')} AS city, {_field('location', 2)} AS station,
+           {_day('timestamp_text')} AS date, {", ".join(f"{_reading(p, _scale(p))} AS c_{p}" for p in _DAILY)}, f.*
+    FROM daily_feed f) WHERE date IS NOT NULL AND {condition}
+  QUALIFY row_number() OVER (PARTITION BY city, station, date
+                             ORDER BY landed_at DESC, timestamp_text ASC NULLS FIRST, location ASC NULLS FIRST,
+                                      {", ".join(f"{p} ASC NULLS FIRST" for p in _DAILY)}) = 1"""
+
+
+def _exact_average(p: str) -> str:
+    return f"CAST(round(CAST(avg(CAST({p} AS DECIMAL(28, 12))) AS DECIMAL(38, 10)), {_scale(p)}) AS DOUBLE)"
+
+
+MERGE_FEED_AND_API_DAYS_SQL = WITH_API + f""",
+cb AS ({CLEAN_BREAKPOINTS_SQL}),
+d AS ({_kept_daily('true')}),
+a AS (SELECT lower(regexp_replace({_strip('city')}, '\\s+', ' ', 'g')) AS city,
+             lower(regexp_replace({_strip('station')}, '\\s+', ' ', 'g')) AS station, CAST(observed_at AS DATE) AS date,
+             count(*) AS n, {", ".join(f"{_exact_average(p)} AS {p}" for p in _DAILY)}
+      FROM newest GROUP BY 1, 2, 3),
+m AS (SELECT COALESCE(d.city, a.city) AS city, COALESCE(d.station, a.station) AS station, COALESCE(d.date, a.date) AS date,
+             {", ".join(f"COALESCE(d.c_{p}, a.{p}) AS {p}" for p in _DAILY)},
+             CASE WHEN d.c_pm25 IS NOT NULL THEN 'daily' WHEN a.pm25 IS NOT NULL THEN 'api' END AS pm25_source,
+             COALESCE(a.n, 0) AS n_observations
+      FROM d FULL JOIN a ON d.city IS NOT DISTINCT FROM a.city AND d.station IS NOT DISTINCT FROM a.station AND d.date = a.date)
+SELECT m.*, round((b.aqi_max - b.aqi_min) / NULLIF(b.pm25_max - b.pm25_min, 0) * (m.pm25 - b.pm25_min) + b.aqi_min, 0) AS aqi_pm25,
+       b.aqi_category
+FROM m LEFT JOIN cb b ON m.pm25 BETWEEN b.pm25_min AND b.pm25_max
+"""
+
+_RELEASED = "landed_at < CAST(date_trunc('month', date) + INTERVAL 1 MONTH + INTERVAL 1 DAY AS TIMESTAMPTZ)"
+
+
+def _monthly_version(rows: str) -> str:
+    return f"""
+  SELECT city, CAST(date_trunc('month', date) AS DATE) AS month_start, count(*) AS n,
+         round(avg(round((b.aqi_max - b.aqi_min) / NULLIF(b.pm25_max - b.pm25_min, 0) * (c_pm25 - b.pm25_min) + b.aqi_min, 0)), 0) AS aqi
+  FROM ({rows}) LEFT JOIN cb b ON c_pm25 BETWEEN b.pm25_min AND b.pm25_max GROUP BY 1, 2"""
+
+
+MONTHLY_INDEX_REVISIONS_SQL = f"""
+WITH cb AS ({CLEAN_BREAKPOINTS_SQL}), f AS ({_monthly_version(_kept_daily(_RELEASED))}), l AS ({_monthly_version(_kept_daily('true'))})
+SELECT l.city, l.month_start, COALESCE(f.n, 0) AS n_first, l.n AS n_final, f.aqi AS first_aqi, l.aqi AS final_aqi, l.aqi - f.aqi AS revision,
+       a.aqi_category AS first_category, b.aqi_category AS final_category, a.aqi_category IS DISTINCT FROM b.aqi_category AS category_changed
+FROM l LEFT JOIN f ON l.city IS NOT DISTINCT FROM f.city AND l.month_start = f.month_start
+LEFT JOIN cb a ON f.aqi BETWEEN a.aqi_min AND a.aqi_max LEFT JOIN cb b ON l.aqi BETWEEN b.aqi_min AND b.aqi_max
+"""
+
+LONG_TERM_CITY_TREND_SQL = WITH_SILVER + """,
+m AS (SELECT city, station, month(date) AS month, year(date) AS year, avg(aqi_pm25) AS mean FROM silver
+      WHERE station IS NOT NULL AND aqi_pm25 IS NOT NULL GROUP BY ALL),
+p AS (SELECT a.city, a.station, (b.mean - a.mean) / (b.year - a.year) AS change
+      FROM m a JOIN m b ON a.city IS NOT DISTINCT FROM b.city AND a.station = b.station AND a.month = b.month AND a.year < b.year)
+SELECT city, count(DISTINCT station) AS n_stations, count(*) AS n_pairs, count(*) FILTER (WHERE change > 0) AS n_rising,
+       count(*) FILTER (WHERE change < 0) AS n_falling, median(change) AS change_per_year
+FROM p GROUP BY city
+"""
+
 # ---- bounds for the approximate summaries (not equalities) -------------------------------
 
 

@@ -120,13 +120,26 @@ def overwrite_evolving(spark: SparkSession, df: DataFrame, path: str) -> None:
     overwrite(df, path)
 
 
-def append_evolving(df: DataFrame, path: str) -> None:
-    """Appends a batch whose columns may be a superset or subset of earlier batches.
+def create(df: DataFrame, name: str, path: str) -> None:
+    """Creates the catalog table ``name`` with these rows at ``path``, in place of an earlier one."""
+    df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    df.write.mode("overwrite").option("path", path).saveAsTable(name)
 
-    Parquet keeps each file's own schema; readers pass ``merge_schema=True``
-    to see the union of all columns, with NULL where a batch lacked one.
+
+def append_evolving(df: DataFrame, name: str) -> None:
+    """Appends rows to a catalog table that may lack some of their columns, or have more.
+
+    New columns are added to the table's own schema before the write. Every reader sees
+    them from then on, with NULL in earlier rows, and needs no merging of file schemas.
     """
-    append(df, path)
+    spark = df.sparkSession
+    known = set(spark.table(name).columns)
+    new = [f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields if f.name not in known]
+    if new:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(new)})")
+    fields = spark.table(name).schema.fields
+    missing = F.lit(None)
+    df.select(*[F.col(f.name) if f.name in df.columns else missing.cast(f.dataType).alias(f.name) for f in fields]).write.insertInto(name)
 
 
 def join_path(*parts: str) -> str:

@@ -742,6 +742,15 @@ SELECT city, count(DISTINCT station) AS n_stations, count(*) AS n_pairs, count(*
 FROM p GROUP BY city
 """
 
+NAIVE_ERROR_BY_HORIZON_SQL = WITH_SILVER + """,
+s AS (SELECT city, date, avg(aqi_pm25) AS target FROM silver GROUP BY city, date),
+o AS (SELECT *, count(target) OVER (PARTITION BY city ORDER BY date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS known FROM s)
+SELECT CAST(t.date - o.date AS INTEGER) AS step, count(*) AS n, sqrt(avg((t.target - o.target) ** 2)) AS naive_rmse,
+       avg(abs(t.target - o.target)) AS naive_mae
+FROM o JOIN s t ON o.city = t.city AND t.date BETWEEN o.date + 1 AND o.date + 30 AND t.target IS NOT NULL
+WHERE o.known = 30 AND o.date >= DATE '2022-12-31' AND o.date = last_day(o.date) GROUP BY 1
+"""
+
 # ---- bounds for the approximate summaries (not equalities) -------------------------------
 
 

@@ -91,7 +91,8 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE) -
 
     Returns ``vec_id``, ``n_links``, ``component_id`` (the smallest id reached by links) and ``kept``
     (whether that is its own). Vectors that are null, zero or not finite, or have a null component,
-    link with nothing, and so do vectors of different length. Ids should not repeat.
+    link with nothing, and so do vectors of different length. Rows that repeat an id are vectors of their
+    own, which share its component.
 
     Equal vectors are compared once and counted as often as they come. The others meet in hash
     tables of random planes, whose number makes up for pairs that a plane parts. Buckets above
@@ -118,13 +119,13 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = LEAST_COSINE) -
 
     found = checkpointed(blocks.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long, n_links long"))
     n_links = found.groupBy(F.col("a").alias("first")).agg(F.sum("n_links").alias("others"))
-    members = packed.join(equal, "vector").select("vec_id", "first", "copies")
+    members = packed.where("vec_id is not null").join(equal, "vector")
     links = found.select("a", "b").unionByName(members.selectExpr("vec_id a", "first b"))
     components = connected_components(links).selectExpr("node vec_id", "component")
-    counted = members.join(n_links, "first", "left").select("vec_id", (F.col("copies") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"))
-    result = packed.select("vec_id").join(counted, "vec_id", "left").join(components, "vec_id", "left")
+    rows = packed.join(equal, "vector", "left").join(n_links, "first", "left").join(components, "vec_id", "left")
+    count = F.when(F.col("vec_id").isNotNull() & F.col("copies").isNotNull(), F.col("copies") - 1 + F.coalesce("others", F.lit(0))).otherwise(0)
     component = F.coalesce("component", "vec_id")
-    return result.select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+    return rows.select("vec_id", count.cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
 def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

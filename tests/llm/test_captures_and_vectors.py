@@ -54,3 +54,29 @@ def test_links_equal_all_pairs(spark, monkeypatch, block):
     assert [r.n_links for r in got] == [*want.tolist(), *[0] * len(odd)]
     assert all(r.kept == (r.vec_id == r.component_id) for r in got)
     assert embedding_dedup.near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_repeated_captures_give_one_row_each(spark):
+    """Two equal responses and two equal revisits; pages that differ in ``ref`` stay apart, escapes don't matter."""
+    rows = [
+        (1, "response", "https://a.org/x?ref=dev", day(1), 200, None, "dev", None),
+        (2, "response", "https://a.org/x?ref=m%61in%c3%a4", day(1), 200, None, "main", None),
+        (3, "revisit", "https://a.org/x?ref=main%C3%A4", day(2), 304, None, None, None),
+    ]
+    got = resolved_revisits(spark.createDataFrame([*rows, *rows], CAPTURES)).collect()
+    assert [(r.record_id, r.response_id, r.body) for r in got] == [(3, 2, "main")] * 2
+
+
+def test_repeated_vectors_give_one_row_each(spark):
+    """Components equal those that a plain search over all pairs finds."""
+    rng = np.random.default_rng(4)
+    vectors = np.repeat(rng.standard_normal((30, 32)), 4, axis=0)
+    vectors += 0.25 * rng.standard_normal(vectors.shape)
+    rows = [(i, x) for i, x in enumerate(vectors.tolist())]
+    got = embedding_dedup.near_duplicate_vectors(spark.createDataFrame([*rows, rows[7], rows[7], (None, rows[0][1])], "vec_id long, embedding array<double>")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked, component = unit @ unit.T >= 0.9, list(range(len(vectors)))
+    for _ in component:
+        component = [min(component[j] for j in np.flatnonzero(linked[i])) for i in range(len(vectors))]
+    assert sorted((r.vec_id, r.component_id) for r in got if r.vec_id is not None) == sorted([*enumerate(component), (7, component[7]), (7, component[7])])
+    assert len(got) == len(vectors) + 3 and next(r.n_links for r in got if r.vec_id == 7) >= 2

@@ -142,15 +142,17 @@ def mixed_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: in
 
     Sources weigh 1, 2, 3, 1, 2, 3 and so on in the order of their names by code point, with null
     last, and share as many words as the corpus has. No source is taken more than ``MOST_PASSES``
-    times. The parts are ``doc_id``, ``pass``, ``shard``, ``first_word`` and ``end_word``. The sizes
-    are ``doc_id``, ``source``, ``size``, ``source_size`` and ``target``, a row per document, also for
-    those without words. Runs with one seed agree. Ids that repeat get parts for each of their rows.
+    times. The parts are ``row``, ``pass``, ``shard``, ``first_word`` and ``end_word``. The sizes
+    are ``row``, ``doc_id``, ``digest`` (of the text), ``source``, ``size``, ``source_size`` and ``target``, a
+    row per document, also for those without words. Runs with one seed agree. ``row`` numbers the
+    documents within this plan, so null and repeated ids get parts of their own.
 
     Only one row per source reaches the driver. Sizes are added up in runs of some thousand
     documents, so a large source isn't one task's work.
     """
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
-    sizes = checkpointed(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), size.alias("size")))
+    row, digest = F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("digest")
+    sizes = checkpointed(docs.select(row, F.col("doc_id").cast("long"), digest, F.col("source").cast("string"), size.alias("size")))
     totals = sizes.groupBy("source").agg(F.sum("size").alias("words"), F.count(F.lit(1)).alias("rows")).collect()
     totals.sort(key=lambda r: (r["source"] is None, r["source"] or ""))
     weights = np.arange(len(totals)) % 3 + 1.0
@@ -161,12 +163,12 @@ def mixed_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: in
     sources = sizes.sparkSession.createDataFrame(rows, plan)
     known = sizes.join(F.broadcast(sources), sizes["source"].eqNullSafe(sources["source"])).drop(sources["source"])
 
-    order = F.xxhash64(F.lit(seed), "doc_id")
-    placed = known.where("size > 0").withColumn("run", F.pmod(order, "runs")).withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id"))
+    order = F.xxhash64(F.lit(seed), "doc_id", "digest")
+    placed = known.where("size > 0").withColumn("run", F.pmod(order, "runs")).withColumn("order", F.xxhash64(F.lit(seed + 1), "doc_id", "digest"))
     runs = placed.groupBy("source", "run").agg(F.sum("size").alias("run_size"))
     before = F.sum("run_size").over(Window.partitionBy("source").orderBy("run")) - F.col("run_size")
     runs = runs.select(F.col("source").alias("of"), F.col("run").alias("of_run"), before.alias("before"))
-    within = Window.partitionBy("source", "run").orderBy("order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("source", "run").orderBy("order", "doc_id", "digest", "row").rowsBetween(Window.unboundedPreceding, 0)
     placed = placed.withColumn("end", F.sum("size").over(within))
     placed = placed.join(runs, placed["source"].eqNullSafe(runs["of"]) & (placed["run"] == runs["of_run"]))
 
@@ -175,13 +177,13 @@ def mixed_spans(docs: DataFrame, block_words: int = BLOCK_WORDS, shard_words: in
             names = [None if pd.isna(x) else x for x in frame["source"]]
             found = [
                 (i, *span)
-                for i, name, start, size in zip(frame["doc_id"], names, frame["start"], frame["size"], strict=True)
+                for i, name, start, size in zip(frame["row"], names, frame["start"], frame["size"], strict=True)
                 for span in taken_spans(start, size, draws[name], block_words)
             ]
-            yield pd.DataFrame(found, columns=["doc_id", "pass", "shard", "first_word", "end_word"])
+            yield pd.DataFrame(found, columns=["row", "pass", "shard", "first_word", "end_word"])
 
-    spans = placed.select("doc_id", "source", (F.col("before") + F.col("end") - F.col("size")).alias("start"), "size")
-    return spans.mapInPandas(take, "doc_id long, pass int, shard int, first_word long, end_word long"), known.drop("runs")
+    spans = placed.select("row", "source", (F.col("before") + F.col("end") - F.col("size")).alias("start"), "size")
+    return spans.mapInPandas(take, "row long, pass int, shard int, first_word long, end_word long"), known.drop("runs")
 
 
 def part_of_text(text: str, first: int, end: int) -> str:
@@ -201,33 +203,41 @@ def mixed_documents(docs: DataFrame, seed: int = 7) -> DataFrame:
 
     A document that is taken whole keeps its text as it is. A document can come out up to
     ``MOST_PASSES`` times, and those without words don't. Each shard is one partition, in random order.
+    Parts find their document again by id (null is an id, too), source and text. Rows that agree in
+    these stand for each other: each part is taken from one of them.
     """
     spans, sizes = mixed_spans(docs, seed=seed)
-    spans = checkpointed(spans.join(sizes.select("doc_id", "size").distinct(), "doc_id"))
+    key = ["doc_id", "source", "digest"]
+    spans = checkpointed(spans.join(sizes.select("row", *key, "size"), "row").drop("row"))
+    spans = spans.withColumnsRenamed({c: f"{c} of part" for c in spans.columns})
+    part = {c.removesuffix(" of part"): F.col(f"`{c}`") for c in spans.columns}
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, first: pd.Series, end: pd.Series) -> pd.Series:
         return pd.Series([part_of_text(*x) for x in zip(text, first, end, strict=True)])
 
-    joined = docs.join(spans.withColumnsRenamed({c: f"_{c}" for c in spans.columns}), F.col("doc_id") == F.col("_doc_id"))
-    whole = F.col("_end_word") - F.col("_first_word") == F.col("_size")
-    parts = joined.where(~whole).withColumn("text", cut("text", "_first_word", "_end_word"))
+    own = [F.col("doc_id").cast("long"), F.col("source").cast("string"), F.xxhash64("text")]
+    once = docs.groupBy(*[c.alias(f"{k} of row") for k, c in zip(key, own, strict=True)]).agg(F.first(F.struct("*")).alias("row"))
+    joined = once.join(spans, [F.col(f"`{k} of row`").eqNullSafe(part[k]) for k in key]).select("row.*", *part.values())
+    whole = part["end_word"] - part["first_word"] == part["size"]
+    parts = joined.where(~whole).withColumn("text", cut("text", part["first_word"], part["end_word"]))
     if "n_chars" in docs.columns:
         parts = parts.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    order = F.xxhash64(F.lit(seed), "_doc_id", "_pass", "_first_word")
-    mixed = joined.where(whole).unionByName(parts).withColumn("_order", order)
-    return mixed.repartition("_shard").sortWithinPartitions("_shard", "_order").select(*docs.columns)
+    order = F.xxhash64(F.lit(seed), part["doc_id"], part["digest"], part["pass"], part["first_word"])
+    mixed = joined.where(whole).unionByName(parts)
+    return mixed.repartition(part["shard"]).sortWithinPartitions(part["shard"], order).select(*docs.columns)
 
 
 def taken_words(docs: DataFrame) -> DataFrame:
     """How much of every document the mix takes.
 
     Returns ``doc_id``, ``size`` in words, ``source_size``, ``target`` (words to take from its
-    source) and ``taken`` (words taken from it, repeats counted). A null text has no words.
+    source) and ``taken`` (words taken from it, repeats counted), a row for each row of ``docs``. A null
+    text has no words.
     """
     spans, sizes = mixed_spans(docs)
-    taken = spans.groupBy("doc_id").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    taken = spans.groupBy("row").agg(F.sum(F.col("end_word") - F.col("first_word")).alias("taken"))
+    return sizes.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

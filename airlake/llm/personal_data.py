@@ -144,7 +144,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     def written(spans: F.Column) -> F.Column:
         return F.array_join(F.transform(F.array_sort(spans), lambda x: F.concat_ws(":", F.get(names, x["kind"]), x["start"], x["end"])), ",")
 
-    counts = [F.size(F.filter("base", lambda x, k=k: x["kind"] == k)).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
+    def count(kind: int) -> F.Column:  # in a lambda, a second parameter would be the place in the array
+        return F.size(F.filter("base", lambda x: x["kind"] == kind)).cast("long")
+
+    counts = [count(k).alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     every = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.concat("base", "added"))
     joined = scanned.withColumn("base", base).join(added, "row", "left")
     return joined.select("doc_id", *counts, F.sha2(written(F.col("base")), 256).alias("base_sha256"), written(every).alias("spans"))

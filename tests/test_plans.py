@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from airlake.operators.gapfill import hourly_daily_means
+from airlake.operators.gapfill import archive_daily_means, hourly_daily_means
 from airlake.plans import api_jobs, forecast_jobs, index_tables, jobs
 from airlake.plans.daily_index import Lakehouse
 from tests.helpers import data_dir
@@ -67,6 +67,14 @@ def test_index_scans_read_only_used_columns(spark, table):
         assert "landed_at" not in columns
 
 
+def test_readings_are_parsed_before_they_are_averaged(spark):
+    """A text parsed inside the aggregate is parsed for the sum and again for the count."""
+    feeds = Lakehouse(spark, data_dir("sf0.001")).feeds
+    for means in (hourly_daily_means(feeds.hourly), archive_daily_means(feeds.archive, feeds.aliases)):
+        grouped = [line for line in _plan(means).splitlines() if "HashAggregate" in line]
+        assert grouped and not [line for line in grouped if "RLIKE" in line]
+
+
 def test_city_year_table_prunes_partitions(spark):
     folder = data_dir("sf0.001")
     table = index_tables.write_partitioned_index(spark, folder)
